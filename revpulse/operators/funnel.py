@@ -16,7 +16,8 @@ from revpulse.functions.dates import day_spine, days_in_range, resolve_range, ts
 from revpulse.functions.text import code_equals, is_lost, is_won, label_or_unknown
 from revpulse.operators.leads import first_touch_times
 
-_ZERO_MONEY = F.lit(0).cast("decimal(38,2)")
+def _zero_money():
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def _lead_creation_stats(leads: DataFrame) -> DataFrame:
@@ -57,8 +58,8 @@ def funnel_day_parts(leads: DataFrame, activities: DataFrame, opportunities: Dat
                .agg(F.count(F.lit(1)).alias("opps_created"),
                     F.count_if(is_won()).alias("opps_won"),
                     F.count_if(is_lost()).alias("opps_lost"),
-                    F.coalesce(F.sum("amount"), _ZERO_MONEY).alias("pipeline_created"),
-                    F.coalesce(F.sum(F.when(is_won(), F.col("amount"))), _ZERO_MONEY).alias("revenue_won"),
+                    F.coalesce(F.sum("amount"), _zero_money()).alias("pipeline_created"),
+                    F.coalesce(F.sum(F.when(is_won(), F.col("amount"))), _zero_money()).alias("revenue_won"),
                     F.sum("n_leads").alias("opp_pairs"),
                     F.sum(F.col("n_leads") * close_micros - F.col("created_micros")).alias("opp_micros")))
 
@@ -74,8 +75,8 @@ def funnel_day_parts(leads: DataFrame, activities: DataFrame, opportunities: Dat
         F.coalesce("opps_created", zero).alias("opps_created"),
         F.coalesce("opps_won", zero).alias("opps_won"),
         F.coalesce("opps_lost", zero).alias("opps_lost"),
-        F.coalesce("pipeline_created", _ZERO_MONEY).alias("pipeline_created"),
-        F.coalesce("revenue_won", _ZERO_MONEY).alias("revenue_won"),
+        F.coalesce("pipeline_created", _zero_money()).alias("pipeline_created"),
+        F.coalesce("revenue_won", _zero_money()).alias("revenue_won"),
         F.coalesce("touched_leads", zero).alias("touched_leads"),
         F.col("touch_micros"),
         F.coalesce("opp_pairs", zero).alias("opp_pairs"),
@@ -145,14 +146,14 @@ def daily_lead_metrics(leads: DataFrame, activities: DataFrame, opportunities: D
                .agg(F.count(F.lit(1)).alias("opportunities_created"),
                     F.count_if(is_won()).alias("deals_won"),
                     F.count_if(is_lost()).alias("deals_lost"),
-                    F.coalesce(F.sum(F.when(is_won(), F.col("amount"))), _ZERO_MONEY).alias("revenue_won")))
+                    F.coalesce(F.sum(F.when(is_won(), F.col("amount"))), _zero_money()).alias("revenue_won")))
     spine = F.broadcast(day_spine(spark, s, e))  # at most one row per day of the range
     j = spine.join(lead_day, "metric_date", "left").join(meet_day, "metric_date", "left") \
         .join(opp_day, "metric_date", "left")
     ints = ["new_leads", "qualified_leads", "disqualified_leads", "meetings_scheduled",
             "opportunities_created", "deals_won", "deals_lost"]
     return j.select("metric_date", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ints],
-                    F.coalesce("revenue_won", _ZERO_MONEY).cast("decimal(12,2)").alias("revenue_won"))
+                    F.coalesce("revenue_won", _zero_money()).cast("decimal(12,2)").alias("revenue_won"))
 
 
 def daily_lead_funnel(leads: DataFrame, opportunities: DataFrame, start, end) -> DataFrame:
