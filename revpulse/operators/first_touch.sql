@@ -1,0 +1,5 @@
+-- Earliest timed activity of every distinct lead id, over all history.
+SELECT l.lead_id, min(a.activity_ts) AS first_touch_at
+FROM (SELECT DISTINCT lead_id FROM leads) l
+LEFT JOIN activities a ON a.lead_id = l.lead_id
+GROUP BY l.lead_id
