@@ -259,3 +259,18 @@ def lead_interaction_export(spark, root, out: str | None = None) -> DataFrame:
     sinks.export_csv(rows, out, order_by=["lead_id"])
     return sinks.read_csv(spark, out, "lead_id bigint, created_at timestamp_ntz, rep_name string, "
                                       "interaction_count bigint")
+
+
+# ---- raw exports --------------------------------------------------------------------------
+
+def quarantined_export_records(spark, root) -> DataFrame:
+    from revpulse.sources.exports import quarantined_export_records as judge
+    return judge(_crm(spark, root).export_records)
+
+
+def ingest_crm_exports(spark, root, out: str | None = None) -> DataFrame:
+    """Merge the export lines into copies of leads, opportunities and activities under
+    ``out`` (the sources stay as they are) and return one action row per winning id."""
+    from revpulse.sources.exports import ingest_crm_exports as ingest, write_ingest
+    out = out or scratch_path(spark, "ingest")
+    return write_ingest(ingest(_crm(spark, root)), out)
