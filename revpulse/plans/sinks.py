@@ -67,10 +67,10 @@ class _Staged:
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Dynamic overwrite of the day partitions present in ``df``, one file per day."""
-    (df.repartition(DATE_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_COL).parquet(path))
+def _write_partitions(df: DataFrame, path: str, partition_col: str = DATE_COL) -> None:
+    """Dynamic overwrite of the partitions present in ``df``, one file per partition."""
+    (df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
 
 
 def _clear_days(spark: SparkSession, path: str, schema_df: DataFrame, days: Iterable[dt.date]) -> None:
@@ -124,7 +124,8 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequen
     return present
 
 
-def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "updated_at") -> None:
+def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "updated_at",
+           partition_col: str = DATE_COL) -> None:
     """Write rows by key: new keys are added, matching keys overwritten (with a fresh audit
     time) and all other rows of the table kept as they are."""
     spark = df.sparkSession
@@ -133,16 +134,16 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "u
     try:
         new = stage.df
         require_valid_keys(new, keys, path)
-        present = {r[0] for r in new.select(DATE_COL).distinct().collect()}
+        present = {r[0] for r in new.select(partition_col).distinct().collect()}
         if not present:
             return
         merged = new
         if path_exists(spark, path):
-            old = spark.read.parquet(path).where(F.col(DATE_COL).isin(sorted(present)))
+            old = spark.read.parquet(path).where(F.col(partition_col).isin(sorted(present)))
             kept = old.join(new.select(*keys), list(keys), "left_anti")
             merged_stage = _Staged(kept.unionByName(new.select(*old.columns)), "merge")
             merged = merged_stage.df
-        _write_partitions(merged, path)
+        _write_partitions(merged, path, partition_col)
     finally:
         stage.close()
         if merged_stage is not None:
