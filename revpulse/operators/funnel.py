@@ -63,10 +63,12 @@ def funnel_day_parts(leads: DataFrame, activities: DataFrame, opportunities: Dat
                     F.sum("n_leads").alias("opp_pairs"),
                     F.sum(F.col("n_leads") * close_micros - F.col("created_micros")).alias("opp_micros")))
 
-    spine = F.broadcast(day_spine(spark, s, e))  # at most one row per day of the range
-    parts = (spine.join(lead_day, "metric_date", "left")
-             .join(engaged_day, "metric_date", "left")
-             .join(opp_day, "metric_date", "left"))
+    # Each per-day aggregate holds at most one row per day of the range, so broadcasting
+    # it to the day spine is bounded by the range length, whatever the data volume.
+    spine = day_spine(spark, s, e)
+    parts = (spine.join(F.broadcast(lead_day), "metric_date", "left")
+             .join(F.broadcast(engaged_day), "metric_date", "left")
+             .join(F.broadcast(opp_day), "metric_date", "left"))
     zero = F.lit(0).cast("bigint")
     return parts.select(
         "metric_date",
@@ -147,9 +149,10 @@ def daily_lead_metrics(leads: DataFrame, activities: DataFrame, opportunities: D
                     F.count_if(is_won()).alias("deals_won"),
                     F.count_if(is_lost()).alias("deals_lost"),
                     F.coalesce(F.sum(F.when(is_won(), F.col("amount"))), _zero_money()).alias("revenue_won")))
-    spine = F.broadcast(day_spine(spark, s, e))  # at most one row per day of the range
-    j = spine.join(lead_day, "metric_date", "left").join(meet_day, "metric_date", "left") \
-        .join(opp_day, "metric_date", "left")
+    spine = day_spine(spark, s, e)  # per-day aggregates below: at most one row per day
+    j = (spine.join(F.broadcast(lead_day), "metric_date", "left")
+         .join(F.broadcast(meet_day), "metric_date", "left")
+         .join(F.broadcast(opp_day), "metric_date", "left"))
     ints = ["new_leads", "qualified_leads", "disqualified_leads", "meetings_scheduled",
             "opportunities_created", "deals_won", "deals_lost"]
     return j.select("metric_date", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ints],

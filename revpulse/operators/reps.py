@@ -224,8 +224,8 @@ def rep_funnel_reconciliation(opportunities: DataFrame, leads: DataFrame, reps:
                    F.sum(F.when(credited == 0, F.col("n_opps")).otherwise(0)).alias("lead_uncredited"),
                    F.coalesce(F.sum(F.when(credited == 0, F.col("amount"))), zm).alias("lead_uncredited_pipe")))
     from revpulse.functions.dates import day_spine
-    spine = F.broadcast(day_spine(spark, s, e))  # at most one row per day of the range
-    r = spine.join(by_day, "metric_date", "left").join(no_lead, "metric_date", "left")
+    spine = day_spine(spark, s, e)  # both aggregates hold at most one row per day
+    r = spine.join(F.broadcast(by_day), "metric_date", "left").join(F.broadcast(no_lead), "metric_date", "left")
     z = F.lit(0)
     return r.select(
         "metric_date",

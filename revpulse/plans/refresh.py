@@ -63,25 +63,11 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def _rows_per_day(spark: SparkSession, root: str, tables: Sequence[str], days: Sequence[dt.date]) -> DataFrame:
-    """Rows each table now holds per day, zero-filled, as map<table, rows> per day."""
-    s, e = min(days), max(days)
-    names = spark.createDataFrame([(t,) for t in tables], "table_name string")
-    zero = with_days(names, s, e).withColumn("n", F.lit(0).cast("bigint"))
-    counts = [zero]
-    for t in tables:
-        path = table_path(root, t)
-        if path_exists(spark, path):
-            counts.append(spark.read.parquet(path).where(F.col("metric_date").between(F.lit(s), F.lit(e)))
-                          .groupBy("metric_date").agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit(t).alias("table_name"), "metric_date", "n"))
-    stacked = counts[0]
-    for c in counts[1:]:
-        stacked = stacked.unionByName(c)
-    per = stacked.groupBy("metric_date", "table_name").agg(F.sum("n").alias("n"))
-    return (per.where(F.col("metric_date").isin(list(days)))
-            .groupBy("metric_date")
-            .agg(F.map_from_entries(F.collect_list(F.struct("table_name", "n"))).alias("rows_written")))
+def _log_rows(spark: SparkSession, written: dict[str, dict], days: Sequence[dt.date], finished: dt.datetime,
+              run_id: str) -> DataFrame:
+    """One run-log row per day: rows each table now holds that day (0 allowed)."""
+    rows = [(d, {t: int(counts.get(d, 0)) for t, counts in written.items()}, finished, run_id) for d in days]
+    return spark.createDataFrame(rows, RUN_LOG_SCHEMA)
 
 
 def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[str] = tuple(DAILY_TABLES),
@@ -99,15 +85,13 @@ def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[
     if "rep_efficiency_daily" in tables:
         check_rep_keys(crm.reps)
     wanted = F.col("metric_date").isin(days) if len(days) != (e - s).days + 1 else F.lit(True)
+    written = {}
     for t in tables:
         rows = conform(DAILY_TABLES[t](crm, s, e).where(wanted), t)
-        replace_days(rows, table_path(root, t), days, METRIC_TABLES[t].keys)
+        written[t] = replace_days(rows, table_path(root, t), days, METRIC_TABLES[t].keys)
     run_id = run_id or uuid.uuid4().hex
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log = (_rows_per_day(spark, root, tables, days)
-           .select("metric_date", "rows_written",
-                   F.lit(finished).cast("timestamp").alias("finished_at"), F.lit(run_id).alias("run_id")))
-    log.write.mode("append").parquet(table_path(root, RUN_LOG))
+    finished = dt.datetime.now(dt.timezone.utc)
+    _log_rows(spark, written, days, finished, run_id).write.mode("append").parquet(table_path(root, RUN_LOG))
     return (spark.read.parquet(table_path(root, RUN_LOG)).where(F.col("run_id") == run_id).drop("run_id"))
 
 

@@ -97,20 +97,40 @@ def _clear_days(spark: SparkSession, path: str, schema_df: DataFrame, days: Iter
         spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
 
 
+def _day_counts(staged: DataFrame, keys: Sequence[str], what: str) -> dict:
+    """Rows per day of staged rows, refusing NULL or repeated keys, in one aggregation
+    when the day is part of the key (as for every metric table)."""
+    if DATE_COL not in keys:
+        require_valid_keys(staged, keys, what)
+        return {r[0]: r[1] for r in staged.groupBy(DATE_COL).agg(F.count(F.lit(1))).collect()}
+    null_key = None
+    for k in keys:
+        null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
+    per_key = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    stats = (per_key.groupBy(DATE_COL)
+             .agg(F.sum("n").alias("rows"), F.max("n").alias("max_n"), F.count_if(null_key).alias("null_keys"))
+             .collect())
+    bad = [r for r in stats if r["max_n"] > 1 or r["null_keys"] > 0 or r[DATE_COL] is None]
+    if bad:
+        raise KeyViolationError(f"refusing to write {what}: NULL or repeated keys {list(keys)} on days "
+                                f"{[r[DATE_COL] for r in bad[:5]]}")
+    return {r[DATE_COL]: r["rows"] for r in stats}
+
+
 def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequence[str],
-                 audit_column: str = "updated_at") -> set[dt.date]:
+                 audit_column: str = "updated_at") -> dict:
     """Replace the given days of the table at ``path`` with ``df``'s rows.
 
     Rows dated outside ``days`` are refused. Days of ``days`` that get no rows are emptied.
-    Returns the days that now hold rows.
+    Returns the number of rows each replaced day now holds (0 for emptied days).
     """
     spark = df.sparkSession
     days = set(days)
     stage = _Staged(df, "replace")
     try:
         staged = stage.df
-        require_valid_keys(staged, keys, path)
-        present = {r[0] for r in staged.select(DATE_COL).distinct().collect()}
+        counts = _day_counts(staged, keys, path)
+        present = set(counts)
         outside = present - days
         if outside:
             raise ValueError(f"rows dated outside the replaced days: {sorted(outside)[:5]}")
@@ -121,7 +141,7 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequen
         _clear_days(spark, path, stamped, stale)
     finally:
         stage.close()
-    return present
+    return {d: counts.get(d, 0) for d in days}
 
 
 def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "updated_at",

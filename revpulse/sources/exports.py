@@ -118,9 +118,10 @@ def merge_object(mirror: DataFrame, winners: DataFrame, key: str, mapping: dict[
                  session_tz: str) -> tuple[DataFrame, DataFrame]:
     """Apply one object's winning versions to its mirror table; return (table, actions)."""
     cols = mirror.columns
-    existing = mirror.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.struct(*[c for c in cols if c != key])).alias("old"))
     w = winners.withColumnRenamed("id", key)
+    touched = mirror.join(w.select(key), key, "left_semi")
+    existing = touched.groupBy(key).agg(
+        F.max_by(F.struct(*cols), F.struct(*[c for c in cols if c != key])).alias("old"))
     actions = (w.join(existing.select(key, F.lit(True).alias("existed")), key, "left")
                .select(F.col("object").alias("object_type"), F.col(key).alias("id"), "record_id",
                        F.when(F.col("is_deleted"), F.lit("delete"))
