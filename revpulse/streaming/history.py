@@ -23,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from revpulse.functions.dates import resolve_range, with_days
-from revpulse.functions.text import normalized
-from revpulse.operators.stages import _rank
+from revpulse.operators.stages import _rank, stage_changes
 from revpulse.plans import sinks
 from revpulse.plans.tables import path_exists
 from revpulse.streaming.feeds import read_feed
@@ -35,12 +34,9 @@ _MEASURES = ("delta", "fwd", "back", "exits")
 
 def contributions(changes: DataFrame) -> DataFrame:
     """Per (day, stage) movement of a set of whole lead histories (see funnel_stage_metrics)."""
-    h = (changes.where(F.col("stage_name").isNotNull())
-         .select("lead_id", "change_id", "changed_at", normalized("stage_name").alias("stage")))
-    w = Window.partitionBy("lead_id").orderBy("changed_at", "change_id")
-    h = h.withColumn("prev_stage", F.lag("stage").over(w)).withColumn("day", F.to_date("changed_at"))
-    step = F.col("prev_stage").isNull() | (F.col("stage") != F.col("prev_stage"))
-    move = F.col("prev_stage").isNotNull() & (F.col("stage") != F.col("prev_stage"))
+    h = stage_changes(changes).withColumn("day", F.to_date("changed_at"))
+    step = F.col("is_entry") | F.col("is_move")
+    move = F.col("is_move")
     into = (h.where(step).groupBy("day", F.col("stage").alias("stage_name"))
             .agg(F.count(F.lit(1)).alias("delta"))
             .select("day", "stage_name", "delta", *[F.lit(0).cast("bigint").alias(c) for c in ("fwd", "back", "exits")]))
