@@ -37,7 +37,7 @@ PROFILED_TABLES = ("reps", "accounts", "leads", "activities", "opportunities", "
                    "stage_history", "crm_export_records", "refresh_runs")
 
 # Blank means empty or only white space, Unicode space separators included.
-BLANK_PATTERN = r"^[\s\p{Z}]*$"
+BLANK_PATTERN = r"^[\t\n\x0B\f\r \p{Z}]*$"
 
 
 def _union(frames):

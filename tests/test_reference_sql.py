@@ -29,9 +29,9 @@ def _key(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
