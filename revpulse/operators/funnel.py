@@ -32,11 +32,14 @@ def _lead_creation_stats(leads: DataFrame) -> DataFrame:
 
 
 def funnel_day_parts(leads: DataFrame, activities: DataFrame, opportunities: DataFrame,
-                     start, end) -> DataFrame:
-    """Unrounded per-day sums behind the executive funnel, one row per day of the range."""
+                     start, end, touches: DataFrame | None = None) -> DataFrame:
+    """Unrounded per-day sums behind the executive funnel, one row per day of the range.
+
+    ``touches`` may carry precomputed first-touch times (as ``first_touch_times`` returns)
+    so a refresh scans the activity history once for several tables."""
     s, e = resolve_range(start, end)
     spark = leads.sparkSession
-    touches = first_touch_times(activities)
+    touches = touches if touches is not None else first_touch_times(activities)
 
     created = leads.where(ts_in_days("created_at", s, e)).select("lead_id", "created_at")
     lead_day = (created.join(touches, "lead_id", "left")
@@ -86,7 +89,7 @@ def funnel_day_parts(leads: DataFrame, activities: DataFrame, opportunities: Dat
 
 
 def exec_funnel_daily(leads: DataFrame, activities: DataFrame, opportunities: DataFrame,
-                      start, end) -> DataFrame:
+                      start, end, touches: DataFrame | None = None) -> DataFrame:
     """One row per day: leads created and engaged, opportunities (dated by close date),
     wins, losses, pipeline, revenue, lead-to-opportunity ratio and two velocities.
 
@@ -95,7 +98,7 @@ def exec_funnel_daily(leads: DataFrame, activities: DataFrame, opportunities: Da
     percentage, and can exceed 1. Velocities are exact means in fractional days and may be
     negative.
     """
-    p = funnel_day_parts(leads, activities, opportunities, start, end)
+    p = funnel_day_parts(leads, activities, opportunities, start, end, touches)
     return p.select(
         "metric_date",
         F.col("leads_created").cast("int").alias("leads_created"),

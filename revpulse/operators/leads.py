@@ -70,23 +70,29 @@ def lead_stages(leads: DataFrame, activities: DataFrame, opportunities: DataFram
             .select("lead_id", _stage_expr().alias("lead_stage")))
 
 
-def current_stage_counts(leads: DataFrame, activities: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Lead rows per derived stage as the sources stand now (repeated rows counted)."""
+def current_stage_counts(leads: DataFrame, activities: DataFrame, opportunities: DataFrame,
+                         touches: DataFrame | None = None) -> DataFrame:
+    """Lead rows per derived stage as the sources stand now (repeated rows counted).
+
+    ``touches`` may carry precomputed first-touch times: their lead ids are exactly the
+    touched leads."""
     rows = leads.groupBy("lead_id").agg(F.count(F.lit(1)).alias("n"))
-    return (rows.join(_touched_ids(activities), "lead_id", "left")
+    touched = (touches.select("lead_id", F.lit(True).alias("touched")) if touches is not None
+               else _touched_ids(activities))
+    return (rows.join(touched, "lead_id", "left")
             .join(_opportunity_ids(opportunities), "lead_id", "left")
             .groupBy(_stage_expr().alias("lead_stage"))
             .agg(F.sum("n").alias("n")))
 
 
 def lead_stage_snapshot_daily(leads: DataFrame, activities: DataFrame, opportunities: DataFrame,
-                              start, end) -> DataFrame:
+                              start, end, touches: DataFrame | None = None) -> DataFrame:
     """Current stage counts stamped on every day of the range (not as of the day).
 
     A stage with no leads has no row. The day stamp is a generator over at most three rows.
     """
     s, e = resolve_range(start, end)
-    counts = current_stage_counts(leads, activities, opportunities)
+    counts = current_stage_counts(leads, activities, opportunities, touches)
     return (with_days(counts, s, e)
             .select("metric_date", "lead_stage", F.col("n").cast("int").alias("leads_in_stage")))
 

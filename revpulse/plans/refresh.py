@@ -19,17 +19,19 @@ from pyspark.sql.types import DateType, LongType, MapType, StringType, StructFie
 
 from revpulse.functions.dates import day_spine, resolve_range, with_days
 from revpulse.operators import funnel, leads as lead_ops, reps as rep_ops
-from revpulse.plans.sinks import KeyViolationError, key_violations, replace_days
+from revpulse.plans.sinks import KeyViolationError, StagedFrame, key_violations, replace_days
 from revpulse.plans.tables import METRIC_TABLES, conform, path_exists
 from revpulse.sources.crm import Crm
 
-Builder = Callable[[Crm, dt.date, dt.date], DataFrame]
+Builder = Callable[..., DataFrame]
 
 # The daily metric tables a refresh rewrites, in write order, and how each is computed.
+# Builders take (crm, start, end) and may take precomputed first-touch times.
 DAILY_TABLES: dict[str, Builder] = {
-    "exec_funnel_daily": lambda c, s, e: funnel.exec_funnel_daily(c.leads, c.activities, c.opportunities, s, e),
-    "lead_stage_snapshot_daily": lambda c, s, e: lead_ops.lead_stage_snapshot_daily(
-        c.leads, c.activities, c.opportunities, s, e),
+    "exec_funnel_daily": lambda c, s, e, touches=None: funnel.exec_funnel_daily(
+        c.leads, c.activities, c.opportunities, s, e, touches),
+    "lead_stage_snapshot_daily": lambda c, s, e, touches=None: lead_ops.lead_stage_snapshot_daily(
+        c.leads, c.activities, c.opportunities, s, e, touches),
     "rep_efficiency_daily": lambda c, s, e: rep_ops.rep_efficiency_daily(
         c.reps, c.leads, c.activities, c.opportunities, s, e),
     "daily_lead_funnel": lambda c, s, e: funnel.daily_lead_funnel(c.leads, c.opportunities, s, e),
@@ -85,10 +87,18 @@ def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[
     if "rep_efficiency_daily" in tables:
         check_rep_keys(crm.reps)
     wanted = F.col("metric_date").isin(days) if len(days) != (e - s).days + 1 else F.lit(True)
+    shared = {"exec_funnel_daily", "lead_stage_snapshot_daily"} & set(tables)
+    # First touch needs the whole activity history; compute it once for every table using it.
+    touches = StagedFrame(lead_ops.first_touch_times(crm.activities), "first-touch") if shared else None
     written = {}
-    for t in tables:
-        rows = conform(DAILY_TABLES[t](crm, s, e).where(wanted), t)
-        written[t] = replace_days(rows, table_path(root, t), days, METRIC_TABLES[t].keys)
+    try:
+        for t in tables:
+            build = DAILY_TABLES[t]
+            frame = build(crm, s, e, touches.df) if t in shared else build(crm, s, e)
+            written[t] = replace_days(conform(frame.where(wanted), t), table_path(root, t), days, METRIC_TABLES[t].keys)
+    finally:
+        if touches is not None:
+            touches.close()
     run_id = run_id or uuid.uuid4().hex
     finished = dt.datetime.now(dt.timezone.utc)
     _log_rows(spark, written, days, finished, run_id).write.mode("append").parquet(table_path(root, RUN_LOG))

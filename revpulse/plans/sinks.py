@@ -47,7 +47,7 @@ def require_valid_keys(df: DataFrame, keys: Sequence[str], what: str = "rows") -
         raise KeyViolationError(f"refusing to write {what}: NULL or repeated keys {keys}: {bad}")
 
 
-class _Staged:
+class StagedFrame:
     """Rows computed once and written to a scratch folder under the checkpoint root.
 
     Later steps (key check, day list, final write) read the staged copy instead of
@@ -126,7 +126,7 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequen
     """
     spark = df.sparkSession
     days = set(days)
-    stage = _Staged(df, "replace")
+    stage = StagedFrame(df, "replace")
     try:
         staged = stage.df
         counts = _day_counts(staged, keys, path)
@@ -149,7 +149,7 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "u
     """Write rows by key: new keys are added, matching keys overwritten (with a fresh audit
     time) and all other rows of the table kept as they are."""
     spark = df.sparkSession
-    stage = _Staged(df.withColumn(audit_column, F.current_timestamp()), "upsert")
+    stage = StagedFrame(df.withColumn(audit_column, F.current_timestamp()), "upsert")
     merged_stage = None
     try:
         new = stage.df
@@ -161,7 +161,7 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "u
         if path_exists(spark, path):
             old = spark.read.parquet(path).where(F.col(partition_col).isin(sorted(present)))
             kept = old.join(new.select(*keys), list(keys), "left_anti")
-            merged_stage = _Staged(kept.unionByName(new.select(*old.columns)), "merge")
+            merged_stage = StagedFrame(kept.unionByName(new.select(*old.columns)), "merge")
             merged = merged_stage.df
         _write_partitions(merged, path, partition_col)
     finally:

@@ -40,7 +40,7 @@ def apply_lead_versions(spark: SparkSession, batch: DataFrame, leads: DataFrame,
     winners = (latest_versions(batch).where(F.col("object") == "Lead")
                .withColumnRenamed("id", "lead_id")
                .withColumn("lead_bucket", F.pmod(F.col("lead_id"), F.lit(LEAD_BUCKETS)).cast("int")))
-    stage = sinks._Staged(winners, "export-batch")
+    stage = sinks.StagedFrame(winners, "export-batch")
     try:
         w = stage.df
         buckets = sorted(r[0] for r in w.select("lead_bucket").distinct().collect())

@@ -89,7 +89,7 @@ def _engaged_writer(out: str) -> BatchWriter:
     def write(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
         updated = batch.select("lead_id", "first_touch_at", F.to_date("first_touch_at").alias("metric_date"))
-        stage = sinks._Staged(updated, "engaged")
+        stage = sinks.StagedFrame(updated, "engaged")
         try:
             upd = stage.df
             new_days = {r[0] for r in upd.select("metric_date").distinct().collect()}
@@ -105,7 +105,7 @@ def _engaged_writer(out: str) -> BatchWriter:
             else:
                 old_days, state = set(), upd
             days = sorted(new_days | old_days)
-            state_stage = sinks._Staged(state, "engaged-state")
+            state_stage = sinks.StagedFrame(state, "engaged-state")
             try:
                 counts = (state_stage.df.groupBy("metric_date")
                           .agg(F.count(F.lit(1)).cast("int").alias("leads_engaged")))

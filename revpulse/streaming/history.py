@@ -76,7 +76,7 @@ def _history_writer(spark: SparkSession, out: str, start: dt.date, end: dt.date)
     def write(batch: DataFrame, epoch: int) -> None:
         rows = (batch.withColumn("lead_bucket", F.pmod(F.col("lead_id"), F.lit(HISTORY_BUCKETS)).cast("int"))
                 .withColumn("epoch", F.lit(epoch).cast("bigint")))
-        stage = sinks._Staged(rows, "history-batch")
+        stage = sinks.StagedFrame(rows, "history-batch")
         try:
             new = stage.df
             buckets = sorted(r[0] for r in new.select("lead_bucket").distinct().collect())
