@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,13 @@ def _log_rows(spark: SparkSession, written: dict[str, dict], days: Sequence[dt.d
 
 
 def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[str] = tuple(DAILY_TABLES),
-                 run_id: str | None = None) -> DataFrame:
+                 run_id: str | None = None, parallel_tables: int = 4) -> DataFrame:
     """Recompute ``tables`` for ``days``, replace those days, then append the run log.
 
     Each table is computed once for the span of the days (one plan, one scan per source)
-    and only the listed days are written. Returns the log rows appended by this run.
+    and only the listed days are written. The tables are independent, so up to
+    ``parallel_tables`` of them are submitted as concurrent Spark jobs; the run log is
+    appended only after every table has been written. Returns the log rows appended.
     """
     spark = crm.spark
     days = sorted(set(days))
@@ -90,12 +93,15 @@ def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[
     shared = {"exec_funnel_daily", "lead_stage_snapshot_daily"} & set(tables)
     # First touch needs the whole activity history; compute it once for every table using it.
     touches = StagedFrame(lead_ops.first_touch_times(crm.activities), "first-touch") if shared else None
-    written = {}
+    def write_table(t: str) -> dict:
+        build = DAILY_TABLES[t]
+        frame = build(crm, s, e, touches.df) if t in shared else build(crm, s, e)
+        return replace_days(conform(frame.where(wanted), t), table_path(root, t), days, METRIC_TABLES[t].keys)
+
     try:
-        for t in tables:
-            build = DAILY_TABLES[t]
-            frame = build(crm, s, e, touches.df) if t in shared else build(crm, s, e)
-            written[t] = replace_days(conform(frame.where(wanted), t), table_path(root, t), days, METRIC_TABLES[t].keys)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+            futures = {t: pool.submit(write_table, t) for t in tables}
+            written = {t: futures[t].result() for t in tables}
     finally:
         if touches is not None:
             touches.close()
