@@ -7,13 +7,11 @@ costs one partial-aggregate row per task, never a fan-out.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revpulse.functions.arith import exact_mean_days, exact_ratio, micros_between
+from revpulse.functions.arith import exact_ratio, micros_between
 from revpulse.functions.dates import resolve_range, ts_in_days, with_days
 from revpulse.functions.text import is_won, label_or_unknown
 
@@ -294,5 +292,5 @@ __all__ = [
     "LEAD_STAGES", "first_touch_times", "first_touch", "lead_stages", "current_stage_counts",
     "lead_stage_snapshot_daily", "lead_stage_snapshot_as_of", "lead_interaction_counts",
     "rep_interaction_totals", "converted_without_touch", "lead_status_snapshot",
-    "lead_source_conversion", "first_touch_latency", "touch_latency_values", "exact_mean_days",
+    "lead_source_conversion", "first_touch_latency", "touch_latency_values",
 ]
