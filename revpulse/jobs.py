@@ -263,9 +263,15 @@ def lead_interaction_export(spark, root, out: str | None = None) -> DataFrame:
 
 # ---- raw exports --------------------------------------------------------------------------
 
-def quarantined_export_records(spark, root) -> DataFrame:
-    from revpulse.sources.exports import quarantined_export_records as judge
-    return judge(_crm(spark, root).export_records)
+def quarantined_export_records(spark, root, out: str | None = None) -> DataFrame:
+    """Write every failing export line with its first failed check and raw payload to
+    ``out/quarantine.parquet``; return record_id, object_type and reason read back."""
+    from revpulse.sources.exports import judged_lines
+    out = out or scratch_path(spark, "quarantine")
+    bad = (judged_lines(_crm(spark, root).export_records).where("reason IS NOT NULL")
+           .select("record_id", "object_type", "reason", "payload"))
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine.parquet")
+    return spark.read.parquet(f"{out}/quarantine.parquet").select("record_id", "object_type", "reason")
 
 
 def ingest_crm_exports(spark, root, out: str | None = None) -> DataFrame:
