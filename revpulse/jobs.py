@@ -246,7 +246,7 @@ def conform_metric_table(spark, root, out: str | None = None, start=WINDOW_START
     path = f"{out}/daily_lead_metrics"
     create_if_absent(spark, "daily_lead_metrics", path)
     rows = conform(daily_lead_metrics(spark, root, start, end), "daily_lead_metrics")
-    sinks.replace_days(rows, path, refresh._days(start, end), METRIC_TABLES["daily_lead_metrics"].keys,
+    sinks.replace_days(rows, path, refresh.days_between(start, end), METRIC_TABLES["daily_lead_metrics"].keys,
                        METRIC_TABLES["daily_lead_metrics"].audit_column)
     return sinks.read_table(spark, path).select(*[n for n, _ in METRIC_TABLES["daily_lead_metrics"].columns])
 

@@ -179,8 +179,10 @@ def daily_lead_funnel(leads: DataFrame, opportunities: DataFrame, start, end) ->
                  .agg(F.count(F.lit(1)).alias("new_leads"),
                       F.count_if(code_equals("status", "qualified")).alias("qualified_leads"))
                  .withColumn("opps_created", F.lit(0).cast("bigint")))
+    # One label per lead (copies agree; the smallest if they do not). collect_set keeps at
+    # most one entry per distinct label, so this runs as a hash aggregation.
     lead_label = (leads.where(F.col("lead_id").isNotNull())
-                  .groupBy("lead_id").agg(F.min(lab).alias("lead_label")))
+                  .groupBy("lead_id").agg(F.array_min(F.collect_set(lab)).alias("lead_label")))
     opp_days = (opportunities.where(days_in_range("close_date", s, e))
                 .join(lead_label, "lead_id", "left")
                 .groupBy(F.coalesce("lead_label", F.lit("Unknown")).alias("lead_source"),

@@ -62,7 +62,8 @@ def check_rep_keys(reps: DataFrame) -> None:
         raise KeyViolationError(f"reps has NULL or repeated rep_id: {bad}")
 
 
-def _days(start: dt.date, end: dt.date) -> list[dt.date]:
+def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
+    """Every day from start to end, both included."""
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
@@ -114,7 +115,7 @@ def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[
 def backfill_date_range(crm: Crm, root: str, start, end, tables: Sequence[str] = tuple(DAILY_TABLES)) -> DataFrame:
     """Recompute every day of an inclusive range; a start after the end writes nothing."""
     s, e = resolve_range(start, end)
-    return refresh_days(crm, root, _days(s, e), tables)
+    return refresh_days(crm, root, days_between(s, e), tables)
 
 
 def last_n_days(n: int, today: dt.date | None = None) -> tuple[dt.date, dt.date]:
@@ -151,7 +152,7 @@ def resume_backfill(crm: Crm, root: str, start, end) -> DataFrame:
     """Finish a backfill that stopped part way: recompute every day of the range with no
     run-log row (whatever its tables hold), then return each day's latest log entry."""
     s, e = resolve_range(start, end)
-    missing = sorted(set(_days(s, e)) - logged_days(crm.spark, root, s, e))
+    missing = sorted(set(days_between(s, e)) - logged_days(crm.spark, root, s, e))
     if missing:
         refresh_days(crm, root, missing)
     return latest_log(crm.spark, root, s, e)
