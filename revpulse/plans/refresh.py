@@ -207,6 +207,9 @@ def refresh_activity_days(new_rows: DataFrame, activities: DataFrame, reps: Data
     if not days:
         return []
     s, e = days[0], days[-1]
-    rows = rep_ops.rep_daily_activity(activities, reps, s, e).where(F.col("metric_date").isin(days))
+    # The span bounds reach the Parquet scan; the day list drops rows of untouched days
+    # before the aggregation, so a single very late row does not widen the work.
+    touched = activities.where(F.to_date("activity_ts").isin(days))
+    rows = rep_ops.rep_daily_activity(touched, reps, s, e)
     replace_days(conform(rows, "rep_daily_activity"), path, days, METRIC_TABLES["rep_daily_activity"].keys)
     return days
