@@ -93,9 +93,11 @@ def _history_writer(spark: SparkSession, out: str, start: dt.date, end: dt.date)
             before = contributions(past.select(cols))
             after = contributions(past.select(cols).unionByName(new.select(cols)))
             parts = [_signed(after, 1), _signed(before, -1)]
+            prior_stages: set[str] = set()
             if path_exists(spark, deltas_path):
                 prior = spark.read.parquet(deltas_path).where(F.col("epoch") == F.lit(_last_epoch(spark, deltas_path, epoch)))
                 parts.append(prior.select("day", "stage_name", *_MEASURES))
+                prior_stages = {r[0] for r in prior.select("stage_name").distinct().collect()}
             acc = parts[0]
             for p in parts[1:]:
                 acc = acc.unionByName(p)
@@ -106,8 +108,14 @@ def _history_writer(spark: SparkSession, out: str, start: dt.date, end: dt.date)
             (state.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("epoch").parquet(deltas_path))
             current = spark.read.parquet(deltas_path).where(F.col("epoch") == epoch)
-            sinks.replace_days(funnel_from_deltas(current, start, end), funnel_path, days,
-                               ["metric_date", "stage_name"], "created_at")
+            # A change moves only its own day and later ones (occupancy carries forward), so
+            # only those days are rewritten, unless a stage appears for the first time.
+            first_day = new.agg(F.min(F.to_date("changed_at"))).first()[0]
+            stages_now = {r[0] for r in current.select("stage_name").distinct().collect()}
+            redo = days if (stages_now - prior_stages) else [d for d in days if d >= first_day]
+            if redo:
+                rows = funnel_from_deltas(current, start, end).where(F.col("metric_date") >= F.lit(redo[0]))
+                sinks.replace_days(rows, funnel_path, redo, ["metric_date", "stage_name"], "created_at")
         finally:
             stage.close()
     return write
