@@ -20,6 +20,13 @@ def _zero_money():
     return F.lit(0).cast("decimal(38,2)")
 
 
+def leads_of(leads: DataFrame, rows: DataFrame) -> DataFrame:
+    """Lead rows whose lead_id occurs in ``rows``. For a short range ``rows`` is small and
+    adaptive execution broadcasts its ids, so only the relevant leads are shuffled."""
+    ids = rows.where(F.col("lead_id").isNotNull()).select("lead_id").distinct()
+    return leads.join(ids, "lead_id", "left_semi")
+
+
 def _lead_creation_stats(leads: DataFrame) -> DataFrame:
     """Per lead_id: rows with a creation time and their summed epoch microseconds.
 
@@ -56,7 +63,7 @@ def funnel_day_parts(leads: DataFrame, activities: DataFrame, opportunities: Dat
 
     close_micros = F.unix_date("close_date").cast("decimal(38,0)") * F.lit(86_400_000_000)
     opps = opportunities.where(days_in_range("close_date", s, e))
-    opp_day = (opps.join(_lead_creation_stats(leads), "lead_id", "left")
+    opp_day = (opps.join(_lead_creation_stats(leads_of(leads, opps)), "lead_id", "left")
                .groupBy(F.col("close_date").alias("metric_date"))
                .agg(F.count(F.lit(1)).alias("opps_created"),
                     F.count_if(is_won()).alias("opps_won"),
@@ -181,9 +188,10 @@ def daily_lead_funnel(leads: DataFrame, opportunities: DataFrame, start, end) ->
                  .withColumn("opps_created", F.lit(0).cast("bigint")))
     # One label per lead (copies agree; the smallest if they do not). collect_set keeps at
     # most one entry per distinct label, so this runs as a hash aggregation.
-    lead_label = (leads.where(F.col("lead_id").isNotNull())
+    opps = opportunities.where(days_in_range("close_date", s, e))
+    lead_label = (leads_of(leads, opps)
                   .groupBy("lead_id").agg(F.array_min(F.collect_set(lab)).alias("lead_label")))
-    opp_days = (opportunities.where(days_in_range("close_date", s, e))
+    opp_days = (opps
                 .join(lead_label, "lead_id", "left")
                 .groupBy(F.coalesce("lead_label", F.lit("Unknown")).alias("lead_source"),
                          F.col("close_date").alias("metric_date"))

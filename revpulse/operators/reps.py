@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revpulse.functions.arith import exact_ratio
 from revpulse.functions.dates import days_in_range, resolve_range, ts_in_days, with_days
 from revpulse.functions.text import code_equals, is_lost, is_won
+from revpulse.operators.funnel import leads_of
 
 UNASSIGNED_ID = -1
 UNASSIGNED_NAME = "Unassigned"
@@ -63,8 +64,9 @@ def _efficiency_parts(reps, leads, activities, opportunities, start, end, by_day
     created = (leads.where(ts_in_days("created_at", start, end) & F.col("rep_id").isNotNull())
                .groupBy(F.to_date("created_at").alias("metric_date"), "rep_id")
                .agg(F.count(F.lit(1)).alias("n")))
-    pairs = (_opps_by_day_and_lead(opportunities, start, end)
-             .join(_lead_owner_rows(leads), "lead_id", "inner")
+    per_lead = _opps_by_day_and_lead(opportunities, start, end)
+    pairs = (per_lead
+             .join(_lead_owner_rows(leads_of(leads, per_lead)), "lead_id", "inner")
              .groupBy("metric_date", "rep_id")
              .agg(F.sum(F.col("n_opps") * F.col("n_rows")).alias("opps"),
                   F.sum(F.col("amount") * F.col("n_rows")).alias("pipe"),
@@ -168,7 +170,7 @@ def rep_daily_opportunities(opportunities: DataFrame, leads: DataFrame, reps: Da
                      F.sum("amount").alias("pipeline_created"),
                      F.count_if(is_won()).alias("opps_won"),
                      F.sum(F.when(is_won(), F.col("amount"))).alias("revenue_won")))
-    owned = per_lead.join(_lead_owner(leads), "lead_id", "left").withColumnRenamed("owner", "rep_id")
+    owned = per_lead.join(_lead_owner(leads_of(leads, per_lead)), "lead_id", "left").withColumnRenamed("owner", "rep_id")
     mapped = _with_rep_or_unassigned(owned, reps, "rep_id")
     zero = F.lit(0).cast(_MONEY)
     return (mapped.groupBy("metric_date", "rep_id", "rep_name")
@@ -206,10 +208,10 @@ def rep_funnel_reconciliation(opportunities: DataFrame, leads: DataFrame, reps:
     s, e = resolve_range(start, end)
     spark = leads.sparkSession
     known = reps.select("rep_id").distinct()
-    credit_rows = (leads.where(F.col("lead_id").isNotNull())
+    per_lead = _opps_by_day_and_lead(opportunities, s, e)
+    credit_rows = (leads_of(leads, per_lead)
                    .join(known, "rep_id", "left_semi")
                    .groupBy("lead_id").agg(F.count(F.lit(1)).alias("n_credit")))
-    per_lead = _opps_by_day_and_lead(opportunities, s, e)
     no_lead = (opportunities.where(days_in_range("close_date", s, e) & F.col("lead_id").isNull())
                .groupBy(F.col("close_date").alias("metric_date"))
                .agg(F.count(F.lit(1)).alias("n_opps"), F.sum("amount").alias("amount")))
