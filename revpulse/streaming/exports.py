@@ -53,7 +53,8 @@ def apply_lead_versions(spark: SparkSession, batch: DataFrame, leads: DataFrame,
             applied = spark.createDataFrame([], STATE_DDL)
         prev_cols = ["deleted", *LEAD_COLUMNS, "version_stamp", "version_record"]
         prev = applied.select("lead_id", *[F.col(c).alias(f"p_{c}") for c in prev_cols])
-        mirror = _latest_mirror_rows(leads).select("lead_id", *[F.col(c).alias(f"m_{c}") for c in LEAD_COLUMNS])
+        mirror = (_latest_mirror_rows(leads.join(w.select("lead_id"), "lead_id", "left_semi"))
+                  .select("lead_id", *[F.col(c).alias(f"m_{c}") for c in LEAD_COLUMNS]))
         j = w.join(prev, "lead_id", "left").join(mirror, "lead_id", "left")
         newer = (F.col("p_version_stamp").isNull()
                  | (F.struct("modstamp", "record_id") > F.struct("p_version_stamp", "p_version_record")))

@@ -80,15 +80,21 @@ def start_rep_activity_stream(spark: SparkSession, source: str, reps: DataFrame,
 
 # ---- newly engaged leads per day -------------------------------------------------------------
 
-def _engaged_writer(out: str) -> BatchWriter:
+def _engaged_writer(out: str, leads: DataFrame) -> BatchWriter:
     """Move each lead whose earliest touch changed to its new day, then recount the days
     it left and entered. Counts are written before the per-lead table, both derived from
-    the per-lead table as it stood before the batch, so a replay recomputes the same days."""
+    the per-lead table as it stood before the batch, so a replay recomputes the same days.
+
+    Only leads present in ``leads`` count; the check runs on the batch's updated ids.
+    A lead's earliest touch only moves earlier, so its previous day is on or after its new
+    day and the lookup reads only partitions from the batch's earliest new day onward."""
     leads_path, counts_path = f"{out}/engaged_leads", f"{out}/leads_engaged_daily"
 
     def write(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
-        updated = batch.select("lead_id", "first_touch_at", F.to_date("first_touch_at").alias("metric_date"))
+        known = leads.join(batch.select("lead_id"), "lead_id", "left_semi").select("lead_id").distinct()
+        updated = (batch.join(known, "lead_id", "left_semi")
+                   .select("lead_id", "first_touch_at", F.to_date("first_touch_at").alias("metric_date")))
         stage = sinks.StagedFrame(updated, "engaged")
         try:
             upd = stage.df
@@ -96,7 +102,7 @@ def _engaged_writer(out: str) -> BatchWriter:
             if not new_days:
                 return
             if path_exists(spark, leads_path):
-                current = spark.read.parquet(leads_path)
+                current = spark.read.parquet(leads_path).where(F.col("metric_date") >= F.lit(min(new_days)))
                 old_days = {r[0] for r in current.join(upd.select("lead_id"), "lead_id", "left_semi")
                             .select("metric_date").distinct().collect()}
                 kept = (current.where(F.col("metric_date").isin(sorted(new_days | old_days)))
@@ -124,11 +130,9 @@ def start_lead_engagement_stream(spark: SparkSession, source: str, leads: DataFr
     earliest touch seen so far, moving days when an earlier touch arrives late. The
     earliest touch per lead is the stream's state (a min aggregation)."""
     acts = read_feed(spark, source, "activities", files_per_batch)
-    known = leads.select("lead_id").distinct()
     firsts = (acts.where(F.col("lead_id").isNotNull() & F.col("activity_ts").isNotNull())
-              .join(known, "lead_id", "left_semi")
               .groupBy("lead_id").agg(F.min("activity_ts").alias("first_touch_at")))
-    return _run(firsts, _engaged_writer(out), checkpoint, available_now)
+    return _run(firsts, _engaged_writer(out, leads), checkpoint, available_now)
 
 
 def leads_engaged_daily(spark: SparkSession, out: str) -> DataFrame:
@@ -161,9 +165,10 @@ def start_interaction_count_stream(spark: SparkSession, source: str, leads: Data
     inter = read_feed(spark, source, "interactions", files_per_batch)
     counts = (inter.where(F.col("lead_id").isNotNull() & F.col("interaction_id").isNotNull())
               .groupBy("lead_id").agg(F.count(F.lit(1)).alias("n")))
-    lead_rows = _lead_rows(leads, reps)
 
     def write(batch: DataFrame, _epoch: int) -> None:
+        # Only the leads of this batch are aggregated; their ids are few and broadcast.
+        lead_rows = _lead_rows(leads.join(batch.select("lead_id"), "lead_id", "left_semi"), reps)
         rows = (batch.join(lead_rows, "lead_id", "inner")
                 .select("lead_id", "created_at", "rep_name",
                         (F.col("n") * F.col("n_rows")).cast("bigint").alias("interaction_count"), "lead_bucket"))
