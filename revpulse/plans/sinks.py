@@ -74,27 +74,12 @@ def _write_partitions(df: DataFrame, path: str, partition_col: str = DATE_COL) -
 
 
 def _clear_days(spark: SparkSession, path: str, schema_df: DataFrame, days: Iterable[dt.date]) -> None:
-    """Empty whole day partitions with a static-partition overwrite from an empty view."""
-    days = sorted(days)
-    if not days:
-        return
-    name = f"revpulse_clear_{uuid.uuid4().hex[:10]}"
-    data_cols = [f for f in schema_df.schema.fields if f.name != DATE_COL]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    spark.sql(f"CREATE TABLE {name} ({ddl}, `{DATE_COL}` date) USING parquet "
-              f"PARTITIONED BY ({DATE_COL}) LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        empty = f"{name}_empty"
-        spark.createDataFrame([], schema_df.select(*[f.name for f in data_cols]).schema) \
-            .createOrReplaceTempView(empty)
-        cols = ", ".join(f"`{f.name}`" for f in data_cols)
-        for day in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({DATE_COL} = DATE'{day.isoformat()}') "
-                      f"SELECT {cols} FROM {empty}")
-        spark.catalog.dropTempView(empty)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+    """Empty whole day partitions: each day's folder is overwritten with an empty frame of
+    the table's data columns, so the day reads as zero rows and other days are untouched."""
+    data_cols = [c for c in schema_df.columns if c != DATE_COL]
+    empty = spark.createDataFrame([], schema_df.select(*data_cols).schema).coalesce(1)
+    for day in sorted(days):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{DATE_COL}={day.isoformat()}")
 
 
 def _day_counts(staged: DataFrame, keys: Sequence[str], what: str) -> dict:
