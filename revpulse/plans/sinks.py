@@ -7,8 +7,8 @@ Metric tables are Parquet folders partitioned by ``metric_date``. Two write mode
 * ``upsert`` adds new keys and overwrites matching keys, keeping every other row of the
   touched days (a stale key survives), like an insert with a conflict update.
 
-Both stage the new rows with ``DataFrame.checkpoint`` (in the cluster's checkpoint folder),
-refuse NULL or repeated keys, and rewrite only the partitions of the days involved.
+Both compute the new rows once into a staged Parquet copy in the cluster's checkpoint
+folder, refuse NULL or repeated keys, and rewrite only the partitions of the days involved.
 """
 
 from __future__ import annotations
@@ -30,14 +30,18 @@ class KeyViolationError(ValueError):
     """Rows bound for a keyed table carry NULL or repeated keys."""
 
 
+def _any_null(keys: Sequence[str]) -> F.Column:
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    return null_key
+
+
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key value that is NULL (in any key column) or held by several rows,
     with ``n_rows``; NULL keys group together. Empty means the rows may be written."""
-    null_key = None
-    for k in keys:
-        null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-            .where(null_key | (F.col("n_rows") > 1))
+            .where(_any_null(keys) | (F.col("n_rows") > 1))
             .select(*keys, F.col("n_rows").cast("bigint")))
 
 
@@ -88,12 +92,10 @@ def _day_counts(staged: DataFrame, keys: Sequence[str], what: str) -> dict:
     if DATE_COL not in keys:
         require_valid_keys(staged, keys, what)
         return {r[0]: r[1] for r in staged.groupBy(DATE_COL).agg(F.count(F.lit(1))).collect()}
-    null_key = None
-    for k in keys:
-        null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
     per_key = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     stats = (per_key.groupBy(DATE_COL)
-             .agg(F.sum("n").alias("rows"), F.max("n").alias("max_n"), F.count_if(null_key).alias("null_keys"))
+             .agg(F.sum("n").alias("rows"), F.max("n").alias("max_n"),
+                  F.count_if(_any_null(keys)).alias("null_keys"))
              .collect())
     bad = [r for r in stats if r["max_n"] > 1 or r["null_keys"] > 0 or r[DATE_COL] is None]
     if bad:
