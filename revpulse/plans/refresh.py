@@ -213,3 +213,19 @@ def refresh_activity_days(new_rows: DataFrame, activities: DataFrame, reps: Data
     rows = rep_ops.rep_daily_activity(touched, reps, s, e)
     replace_days(conform(rows, "rep_daily_activity"), path, days, METRIC_TABLES["rep_daily_activity"].keys)
     return days
+
+
+def run_log_freshness(spark: SparkSession, root: str, start, end) -> DataFrame:
+    """Per day of the range: the last successful refresh recorded in this library's run log
+    and whether there is one; days never refreshed appear with NULL."""
+    s, e = resolve_range(start, end)
+    path = table_path(root, RUN_LOG)
+    log = (spark.read.parquet(path) if path_exists(spark, path)
+           else spark.createDataFrame([], RUN_LOG_SCHEMA))
+    last = (log.where(F.col("metric_date").between(F.lit(s), F.lit(e)))
+            .groupBy("metric_date").agg(F.max("finished_at").alias("last_success_at"),
+                                        F.count(F.lit(1)).alias("runs")))
+    grid = with_days(spark.range(1).select(), s, e)
+    return (grid.join(F.broadcast(last), "metric_date", "left")  # at most one row per day
+            .select("metric_date", "last_success_at", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
+                    F.col("last_success_at").isNotNull().alias("is_fresh")))

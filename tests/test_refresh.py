@@ -54,3 +54,11 @@ def test_bad_ranges_write_nothing(spark, crm):
         refresh.backfill_last_n_days(crm, root, 0, D(2025, 6, 1))
     assert not path_exists(spark, root)
     assert refresh.last_n_days(30, D(2026, 7, 1)) == (D(2026, 6, 1), D(2026, 6, 30))
+
+
+def test_run_log_freshness_shows_unrefreshed_days(spark, crm):
+    root = scratch_path(spark, "test-freshness")
+    refresh.backfill_date_range(crm, root, D(2025, 6, 3), D(2025, 6, 4), tables=["exec_funnel_daily"])
+    rows = {r.metric_date: r for r in refresh.run_log_freshness(spark, root, D(2025, 6, 1), D(2025, 6, 5)).collect()}
+    assert [d for d, r in sorted(rows.items()) if r.is_fresh] == [D(2025, 6, 3), D(2025, 6, 4)]
+    assert rows[D(2025, 6, 1)].runs == 0 and rows[D(2025, 6, 1)].last_success_at is None
