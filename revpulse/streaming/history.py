@@ -123,9 +123,8 @@ def _history_writer(spark: SparkSession, out: str, start: dt.date, end: dt.date)
 
 def _last_epoch(spark: SparkSession, deltas_path: str, before: int) -> int:
     """The latest delta state written by an earlier batch (batches may be empty)."""
-    epochs = [r[0] for r in spark.read.parquet(deltas_path).where(F.col("epoch") < before)
-              .select("epoch").distinct().collect()]
-    return max(epochs) if epochs else -1
+    last = spark.read.parquet(deltas_path).where(F.col("epoch") < before).agg(F.max("epoch")).first()[0]
+    return -1 if last is None else int(last)
 
 
 def start_stage_history_stream(spark: SparkSession, source: str, out: str, checkpoint: str, start, end,
