@@ -62,3 +62,15 @@ def test_run_log_freshness_shows_unrefreshed_days(spark, crm):
     rows = {r.metric_date: r for r in refresh.run_log_freshness(spark, root, D(2025, 6, 1), D(2025, 6, 5)).collect()}
     assert [d for d, r in sorted(rows.items()) if r.is_fresh] == [D(2025, 6, 3), D(2025, 6, 4)]
     assert rows[D(2025, 6, 1)].runs == 0 and rows[D(2025, 6, 1)].last_success_at is None
+
+
+def test_repeated_or_null_rep_id_refuses_the_refresh(spark, golden):
+    from revpulse.plans.sinks import KeyViolationError, key_violations
+    from tests.conftest import golden_crm
+    for extra in ([(1, "Rep A again")], [(None, "No id")]):
+        crm = golden_crm(spark, extra_reps=extra)
+        assert key_violations(crm.reps, ["rep_id"]).count() == 1
+        root = scratch_path(spark, "test-refuse")
+        with pytest.raises(KeyViolationError):
+            refresh.backfill_date_range(crm, root, D(2025, 3, 10), D(2025, 3, 11))
+        assert not path_exists(spark, root)
