@@ -105,3 +105,21 @@ def test_upsert_keeps_stale_key_and_replace_drops_it(spark):
     sinks.replace_days(empty, f"{base}/replace", [d1], ["metric_date", "lead_stage"])
     got = sinks.read_table(spark, f"{base}/replace").where(F.col("metric_date") == d1).count()
     assert got == 0
+
+
+def test_csv_parts_in_name_order_are_sorted(spark):
+    import glob
+    import random
+    ids = list(range(1, 2001))
+    random.Random(3).shuffle(ids)
+    df = spark.createDataFrame([(i, None, f"r{i % 7}", i % 5) for i in ids],
+                               "lead_id bigint, created_at timestamp_ntz, rep_name string, interaction_count bigint")
+    out = tempfile.mkdtemp(prefix="revpulse-test-csv-order-") + "/export"
+    sinks.export_csv(df.repartition(8), out, order_by=["lead_id"])
+    seen = []
+    for part in sorted(glob.glob(f"{out}/part-*.csv")):
+        with open(part, encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
+        assert lines[0] == "lead_id,created_at,rep_name,interaction_count"
+        seen += [int(line.split(",")[0]) for line in lines[1:]]
+    assert seen == sorted(ids)
