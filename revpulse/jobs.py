@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.operators import approx, funnel, leads as lead_ops, reps as rep_ops, stages
 from revpulse.plans import refresh, sinks
-from revpulse.plans.tables import METRIC_TABLES, conform, create_if_absent
+from revpulse.plans.tables import METRIC_TABLES, conform, create_if_absent, read_metric_table
 from revpulse.session import scratch_path
 from revpulse.sources import quality
 from revpulse.sources.crm import Crm, load_crm
@@ -248,7 +248,8 @@ def conform_metric_table(spark, root, out: str | None = None, start=WINDOW_START
     rows = conform(daily_lead_metrics(spark, root, start, end), "daily_lead_metrics")
     sinks.replace_days(rows, path, refresh.days_between(start, end), METRIC_TABLES["daily_lead_metrics"].keys,
                        METRIC_TABLES["daily_lead_metrics"].audit_column)
-    return sinks.read_table(spark, path).select(*[n for n, _ in METRIC_TABLES["daily_lead_metrics"].columns])
+    return read_metric_table(spark, "daily_lead_metrics", path).select(
+        *[n for n, _ in METRIC_TABLES["daily_lead_metrics"].columns])
 
 
 def lead_interaction_export(spark, root, out: str | None = None) -> DataFrame:

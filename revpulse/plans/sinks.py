@@ -146,7 +146,8 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "u
             return
         merged = new
         if path_exists(spark, path):
-            old = spark.read.parquet(path).where(F.col(partition_col).isin(sorted(present)))
+            # Read with the incoming schema: a table without data files yet reads as empty.
+            old = spark.read.schema(new.schema).parquet(path).where(F.col(partition_col).isin(sorted(present)))
             kept = old.join(new.select(*keys), list(keys), "left_anti")
             merged_stage = StagedFrame(kept.unionByName(new.select(*old.columns)), "merge")
             merged = merged_stage.df

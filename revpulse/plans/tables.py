@@ -102,6 +102,14 @@ def create_if_absent(spark: SparkSession, table: str | MetricTable, path: str) -
     return True
 
 
+def read_metric_table(spark: SparkSession, table: str | MetricTable, path: str) -> DataFrame:
+    """Read a metric table with its declared schema (and audit column), so a table that
+    holds no rows yet, a folder without data files, reads as empty instead of failing."""
+    t = METRIC_TABLES[table] if isinstance(table, str) else table
+    schema = StructType(t.schema.fields + [StructField(t.audit_column, TimestampType(), True)])
+    return spark.read.schema(schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
