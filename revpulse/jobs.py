@@ -33,31 +33,39 @@ def _crm(spark: SparkSession, root: str) -> Crm:
 # ---- company funnel -------------------------------------------------------------------
 
 def exec_funnel_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Company funnel per day: leads created and engaged, opportunities by close day, wins,
+    losses, pipeline, revenue, conversion ratio and velocities."""
     c = _crm(spark, root)
     return funnel.exec_funnel_daily(c.leads, c.activities, c.opportunities, start, end)
 
 
 def exec_funnel_range_totals(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """The company funnel over the whole range in one row, with pooled ratio and means."""
     c = _crm(spark, root)
     return funnel.exec_funnel_range_totals(c.leads, c.activities, c.opportunities, start, end)
 
 
 def daily_lead_metrics(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """One zero-filled row per day: new, qualified and disqualified leads, meetings,
+    opportunities, wins, losses and won revenue."""
     c = _crm(spark, root)
     return funnel.daily_lead_metrics(c.leads, c.activities, c.opportunities, start, end)
 
 
 def daily_lead_funnel(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Per day and lead-source label: leads to date, new and qualified leads, and opportunities closing."""
     c = _crm(spark, root)
     return funnel.daily_lead_funnel(c.leads, c.opportunities, start, end)
 
 
 def first_touch_latency_by_source(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Leads created per day and source, how many were touched, and the exact mean days to first touch."""
     c = _crm(spark, root)
     return funnel.first_touch_latency_by_source(c.leads, c.activities, start, end)
 
 
 def first_touch_latency_by_rep(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Leads created per day and owning rep (-1 when unknown), touched count and mean days to first touch."""
     c = _crm(spark, root)
     return funnel.first_touch_latency_by_rep(c.leads, c.activities, c.reps, start, end)
 
@@ -65,46 +73,55 @@ def first_touch_latency_by_rep(spark, root, start=WINDOW_START, end=WINDOW_END)
 # ---- leads ------------------------------------------------------------------------------
 
 def first_touch(spark, root) -> DataFrame:
+    """Each distinct lead with its earliest timed activity over all history."""
     c = _crm(spark, root)
     return lead_ops.first_touch(c.leads, c.activities)
 
 
 def lead_stages(spark, root) -> DataFrame:
+    """Each distinct lead classified as Unengaged, Engaged or Converted to Opportunity."""
     c = _crm(spark, root)
     return lead_ops.lead_stages(c.leads, c.activities, c.opportunities)
 
 
 def lead_stage_snapshot_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Lead rows per derived stage as the data stands now, stamped on every day of the range."""
     c = _crm(spark, root)
     return lead_ops.lead_stage_snapshot_daily(c.leads, c.activities, c.opportunities, start, end)
 
 
 def lead_stage_snapshot_as_of(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Lead rows per derived stage as they stood at the end of each day."""
     c = _crm(spark, root)
     return lead_ops.lead_stage_snapshot_as_of(c.leads, c.activities, c.opportunities, start, end)
 
 
 def lead_status_snapshot(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Lead rows per current status label on each day, with their mean age in whole days."""
     c = _crm(spark, root)
     return lead_ops.lead_status_snapshot(c.leads, start, end)
 
 
 def lead_interaction_counts(spark, root) -> DataFrame:
+    """Every lead with its creation time, owner's name and interaction count, ordered by lead."""
     c = _crm(spark, root)
     return lead_ops.lead_interaction_counts(c.leads, c.reps, c.interactions)
 
 
 def rep_interaction_totals(spark, root) -> DataFrame:
+    """Per owning rep (or Unassigned): leads owned, their interactions and interactions per lead."""
     c = _crm(spark, root)
     return lead_ops.rep_interaction_totals(c.leads, c.reps, c.interactions)
 
 
 def converted_without_touch(spark, root) -> DataFrame:
+    """Leads with opportunities but no timed activity, with owner, opportunity count and pipeline."""
     c = _crm(spark, root)
     return lead_ops.converted_without_touch(c.leads, c.activities, c.opportunities)
 
 
 def lead_source_conversion(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """For leads created in the range, per source: shares that reached and that won an opportunity."""
     c = _crm(spark, root)
     return lead_ops.lead_source_conversion(c.leads, c.opportunities, start, end)
 
@@ -112,36 +129,44 @@ def lead_source_conversion(spark, root, start=WINDOW_START, end=WINDOW_END) -> D
 # ---- reps -------------------------------------------------------------------------------
 
 def attributed_opportunities(spark, root) -> DataFrame:
+    """Opportunity and lead-row pairs, credited to the lead owner and flagged won or lost."""
     c = _crm(spark, root)
     return rep_ops.attributed_opportunities(c.opportunities, c.leads)
 
 
 def rep_efficiency_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Per rep and day: touches, leads created, credited opportunities, pipeline, revenue and
+    touches per opportunity."""
     c = _crm(spark, root)
     return rep_ops.rep_efficiency_daily(c.reps, c.leads, c.activities, c.opportunities, start, end)
 
 
 def rep_efficiency_range_totals(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Per rep over the range: summed efficiency measures and pooled touches per opportunity."""
     c = _crm(spark, root)
     return rep_ops.rep_efficiency_range_totals(c.reps, c.leads, c.activities, c.opportunities, start, end)
 
 
 def rep_daily_activity(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Calls, emails, meetings and all activities per rep and day, unknown reps as Unassigned."""
     c = _crm(spark, root)
     return rep_ops.rep_daily_activity(c.activities, c.reps, start, end)
 
 
 def rep_daily_opportunities(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Opportunities, pipeline, wins and won revenue per owning rep and close day, Unassigned included."""
     c = _crm(spark, root)
     return rep_ops.rep_daily_opportunities(c.opportunities, c.leads, c.reps, start, end)
 
 
 def rep_daily_metrics(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Activity and pipeline per rep and day combined into one zero-filled row."""
     c = _crm(spark, root)
     return rep_ops.rep_daily_metrics(c.activities, c.opportunities, c.leads, c.reps, start, end)
 
 
 def rep_funnel_reconciliation(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Per day: funnel opportunity and pipeline totals against what is credited to reps, and the rest."""
     c = _crm(spark, root)
     return rep_ops.rep_funnel_reconciliation(c.opportunities, c.leads, c.reps, start, end)
 
@@ -149,51 +174,62 @@ def rep_funnel_reconciliation(spark, root, start=WINDOW_START, end=WINDOW_END) -
 # ---- status history ---------------------------------------------------------------------
 
 def funnel_stage_metrics(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Per day and status: leads in the status at the end of the day and moves forward, backward and out."""
     return stages.funnel_stage_metrics(_crm(spark, root).stage_history, start, end)
 
 
 def stage_dwell_days(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Completed stays per status whose leaving move falls in the range, with their mean length in days."""
     return stages.stage_dwell_days(_crm(spark, root).stage_history, start, end)
 
 
 def stage_transition_matrix(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Status moves dated in the range per (from, to) pair, with the distinct leads making them."""
     return stages.stage_transition_matrix(_crm(spark, root).stage_history, start, end)
 
 
 # ---- approximate views --------------------------------------------------------------------
 
 def approx_engaged_leads_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Estimated distinct leads touched per day (HyperLogLog sketches)."""
     return approx.approx_engaged_leads_daily(_crm(spark, root).activities, start, end)
 
 
 def approx_active_leads_per_rep(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Estimated distinct leads each acting rep touched per day."""
     return approx.approx_active_leads_per_rep(_crm(spark, root).activities, start, end)
 
 
 def first_touch_latency_quantiles(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Approximate median and 90th percentile of days to first touch for leads created each day."""
     c = _crm(spark, root)
     return approx.first_touch_latency_quantiles(c.leads, c.activities, start, end)
 
 
 def deal_amount_quantiles_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Approximate median and 90th percentile of opportunity amounts closing each day."""
     return approx.deal_amount_quantiles_daily(_crm(spark, root).opportunities, start, end)
 
 
 # ---- data quality -------------------------------------------------------------------------
 
 def crm_orphan_report(spark, root) -> DataFrame:
+    """Per reference between CRM tables: rows, NULL references and references to nothing."""
     return quality.crm_orphan_report(_crm(spark, root))
 
 
 def crm_null_profile(spark, root) -> DataFrame:
+    """Per column of every CRM table: rows, NULLs and blank text values."""
     return quality.crm_null_profile(_crm(spark, root))
 
 
 def crm_vocabulary_audit(spark, root) -> DataFrame:
+    """Every raw spelling of the coded text columns with its count, normal form and won/lost flags."""
     return quality.crm_vocabulary_audit(_crm(spark, root))
 
 
 def source_key_violations(spark, root) -> DataFrame:
+    """Source key values that are NULL or repeated, and whether their rows are identical copies."""
     return quality.source_key_violations(_crm(spark, root))
 
 
@@ -203,11 +239,13 @@ def metric_key_violations(spark, root) -> DataFrame:
 
 
 def deduplicate_crm_mirror(spark, root, out: str | None = None) -> DataFrame:
+    """Write leads, activities, opportunities and status history with one row per id; report rows before and after."""
     out = out or scratch_path(spark, "dedup")
     return quality.deduplicate_crm_mirror(_crm(spark, root), out)
 
 
 def late_activity_days(spark, root, cutoff: dt.datetime = LATE_LOAD_CUTOFF) -> DataFrame:
+    """Activity days holding rows loaded at or after the cutoff: the days a new load changes."""
     return refresh.late_activity_days(_crm(spark, root).activities, cutoff)
 
 
@@ -215,17 +253,20 @@ def late_activity_days(spark, root, cutoff: dt.datetime = LATE_LOAD_CUTOFF) -> D
 
 def run_daily_metrics(spark, root, out: str | None = None, run_date: dt.date | None = None,
                       today: dt.date = MIRROR_TODAY) -> DataFrame:
+    """Refresh the seven daily tables for one day (yesterday by default) and return its run-log row."""
     out = out or scratch_path(spark, "daily")
     return refresh.run_daily_metrics(_crm(spark, root), out, run_date, today)
 
 
 def backfill_date_range(spark, root, out: str | None = None, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Refresh the seven daily tables for every day of the range and return the run-log rows."""
     out = out or scratch_path(spark, "backfill")
     return refresh.backfill_date_range(_crm(spark, root), out, start, end)
 
 
 def backfill_last_n_days(spark, root, out: str | None = None, n: int = 30,
                          today: dt.date = MIRROR_TODAY) -> DataFrame:
+    """Refresh the seven daily tables for the n days before today and return the run-log rows."""
     out = out or scratch_path(spark, "backfill")
     return refresh.backfill_last_n_days(_crm(spark, root), out, n, today)
 
@@ -236,6 +277,7 @@ def run_log(spark, root, out: str | None = None, start=WINDOW_START, end=WINDOW_
 
 
 def metrics_freshness(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Per day and metric table: refresh attempts, failures, last success and whether the day is fresh."""
     return refresh.metrics_freshness(_crm(spark, root).refresh_runs, start, end)
 
 
