@@ -154,7 +154,10 @@ def lead_interaction_counts(leads: DataFrame, reps: DataFrame, interactions: Dat
     per_lead = (interactions
                 .where(F.col("lead_id").isNotNull() & F.col("interaction_id").isNotNull())
                 .groupBy("lead_id").agg(F.count(F.lit(1)).alias("n_interactions")))
-    lead_rows = leads.groupBy("lead_id", "created_at", "rep_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    # Clustering lead rows by lead_id first lets the per-row count, the join with the
+    # per-lead interaction counts and the final grouping share one shuffle of the leads.
+    lead_rows = (leads.repartition("lead_id")
+                 .groupBy("lead_id", "created_at", "rep_id").agg(F.count(F.lit(1)).alias("n_rows")))
     named = lead_rows.join(reps.select("rep_id", "rep_name"), "rep_id", "left")
     out = (named.join(per_lead, "lead_id", "left")
            .groupBy("lead_id", "created_at", "rep_name")
