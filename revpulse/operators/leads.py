@@ -178,7 +178,7 @@ def rep_interaction_totals(leads: DataFrame, reps: DataFrame, interactions: Data
     per_lead = (interactions
                 .where(F.col("lead_id").isNotNull() & F.col("interaction_id").isNotNull())
                 .groupBy("lead_id").agg(F.count(F.lit(1)).alias("n_interactions")))
-    owned = (leads.groupBy("lead_id", "rep_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    owned = (leads.repartition("lead_id").groupBy("lead_id", "rep_id").agg(F.count(F.lit(1)).alias("n_rows"))
              .join(per_lead, "lead_id", "left")
              .groupBy("rep_id")
              .agg(F.sum("n_rows").alias("leads"),
