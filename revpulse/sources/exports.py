@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.sources.crm import Crm
+from revpulse.sources.crm import CRM_SCHEMAS, Crm
 
 # Accepted object types (matched trimmed, ignoring case) and their canonical names.
 OBJECT_TYPES = {"lead": "Lead", "opportunity": "Opportunity", "task": "Task"}
@@ -45,6 +45,15 @@ MAPPINGS = {
 }
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Export records delivered as JSON-lines files (one object per line with record_id,
+    object_type, exported_at and payload, the payload kept as raw text so it is validated
+    like any other line). The declared schema is used; nothing is inferred."""
+    return (spark.read.schema(CRM_SCHEMAS["crm_export_records"])
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .json(path))
+
+
 def utc_wall_clock(text: Column, session_tz: str) -> Column:
     """An ISO-8601 instant as its UTC wall-clock ``timestamp_ntz``; NULL when unparseable."""
     instant = F.try_to_timestamp(text)

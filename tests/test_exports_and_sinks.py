@@ -123,3 +123,12 @@ def test_csv_parts_in_name_order_are_sorted(spark):
         assert lines[0] == "lead_id,created_at,rep_name,interaction_count"
         seen += [int(line.split(",")[0]) for line in lines[1:]]
     assert seen == sorted(ids)
+
+
+def test_export_records_round_trip_through_json_lines(spark, records):
+    from revpulse.sources.exports import read_export_files
+    out = tempfile.mkdtemp(prefix="revpulse-test-json-") + "/exports"
+    records.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(out)
+    back = read_export_files(spark, out)
+    assert sorted(back.collect()) == sorted(records.collect())
+    assert {r.record_id for r in quarantined_export_records(back).collect()} == {8, 9, 10, 11, 12}
