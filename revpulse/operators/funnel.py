@@ -55,8 +55,9 @@ def funnel_day_parts(leads: DataFrame, activities: DataFrame, opportunities: Dat
                      F.count("first_touch_at").alias("touched_leads"),
                      F.sum(micros_between("created_at", "first_touch_at")).alias("touch_micros")))
 
-    known_ids = leads.where(F.col("lead_id").isNotNull()).select("lead_id").distinct()
-    engaged_day = (touches.where(ts_in_days("first_touch_at", s, e))
+    first_in_range = touches.where(ts_in_days("first_touch_at", s, e))
+    known_ids = leads_of(leads, first_in_range).select("lead_id").distinct()
+    engaged_day = (first_in_range
                    .join(known_ids, "lead_id", "left_semi")
                    .groupBy(F.to_date("first_touch_at").alias("metric_date"))
                    .agg(F.count(F.lit(1)).alias("leads_engaged")))
