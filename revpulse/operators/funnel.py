@@ -46,9 +46,16 @@ def funnel_day_parts(leads: DataFrame, activities: DataFrame, opportunities: Dat
     so a refresh scans the activity history once for several tables."""
     s, e = resolve_range(start, end)
     spark = leads.sparkSession
-    touches = touches if touches is not None else first_touch_times(activities)
-
     created = leads.where(ts_in_days("created_at", s, e)).select("lead_id", "created_at")
+    if touches is None:
+        # A lead first touched in the range has an activity in it; with the leads created in
+        # the range these are the only first touches needed. Each is still the minimum over
+        # the lead's whole history, but only those leads' activities are shuffled.
+        relevant = (activities.where(ts_in_days("activity_ts", s, e)).select("lead_id")
+                    .unionByName(created.select("lead_id")))
+        touches = first_touch_times(activities.join(
+            relevant.where(F.col("lead_id").isNotNull()).distinct(), "lead_id", "left_semi"))
+
     lead_day = (created.join(touches, "lead_id", "left")
                 .groupBy(F.to_date("created_at").alias("metric_date"))
                 .agg(F.count(F.lit(1)).alias("leads_created"),

@@ -34,6 +34,14 @@ def first_touch_times(activities: DataFrame) -> DataFrame:
             .agg(F.min("activity_ts").alias("first_touch_at")))
 
 
+def _first_touch_of(rows: DataFrame, activities: DataFrame) -> DataFrame:
+    """First touch (over all history) of the leads in ``rows`` only: their activities are
+    selected by a semi-join before the aggregation, which adaptive execution broadcasts
+    when the lead set is small, as for a daily run."""
+    ids = rows.where(F.col("lead_id").isNotNull()).select("lead_id").distinct()
+    return first_touch_times(activities.join(ids, "lead_id", "left_semi"))
+
+
 def _touched_ids(activities: DataFrame) -> DataFrame:
     return (activities
             .where(F.col("lead_id").isNotNull() & F.col("activity_ts").isNotNull())
@@ -272,7 +280,7 @@ def first_touch_latency(leads: DataFrame, activities: DataFrame, start, end, by:
     days from creation to first touch (negative when touched before creation)."""
     s, e = resolve_range(start, end)
     created = leads.where(ts_in_days("created_at", s, e))
-    joined = created.join(first_touch_times(activities), "lead_id", "left")
+    joined = created.join(_first_touch_of(created, activities), "lead_id", "left")
     micros = micros_between("created_at", "first_touch_at")
     agg = (joined.groupBy(F.to_date("created_at").alias("metric_date"), by)
            .agg(F.count(F.lit(1)).alias("leads_created"),
@@ -285,7 +293,7 @@ def touch_latency_values(leads: DataFrame, activities: DataFrame, start, end) ->
     """One value per lead row created in range with a first touch: fractional days."""
     s, e = resolve_range(start, end)
     created = leads.where(ts_in_days("created_at", s, e))
-    return (created.join(first_touch_times(activities), "lead_id", "inner")
+    return (created.join(_first_touch_of(created, activities), "lead_id", "inner")
             .select(F.to_date("created_at").alias("metric_date"),
                     (micros_between("created_at", "first_touch_at").cast("double") / 86_400_000_000.0)
                     .alias("days")))
