@@ -259,11 +259,12 @@ def lead_source_conversion(leads: DataFrame, opportunities: DataFrame, start, en
     """For lead rows created in the range, per source label: how many reached any
     opportunity and how many one whose stage name says won, with exact shares."""
     s, e = resolve_range(start, end)
-    flags = (opportunities.where(F.col("lead_id").isNotNull())
-             .groupBy("lead_id")
-             .agg(F.lit(True).alias("converted"), F.max(is_won("stage_name")).alias("won")))
     cohort = (leads.where(ts_in_days("created_at", s, e))
               .select("lead_id", label_or_unknown("lead_source").alias("lead_source")))
+    cohort_ids = cohort.where(F.col("lead_id").isNotNull()).select("lead_id").distinct()
+    flags = (opportunities.join(cohort_ids, "lead_id", "left_semi")
+             .groupBy("lead_id")
+             .agg(F.lit(True).alias("converted"), F.max(is_won("stage_name")).alias("won")))
     agg = (cohort.join(flags, "lead_id", "left")
            .groupBy("lead_source")
            .agg(F.count(F.lit(1)).alias("leads"),
