@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm import byte_pairs, contamination, secrets
+from revpulse.llm import byte_pairs, chat, contamination, quality, secrets, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,6 +24,41 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Per conversation, its turns and learnt text as digests, read back from the formatted text."""
+    out, turns = F.col("formatted"), F.col("turns")
+    learnt = chat.learnt_text(out.segments)
+    frame = chat.turns_of(conversations).select("conv_id", chat.formatted(turns).alias("formatted"))
+    frame = frame.select("conv_id", chat.read_back(out.text).alias("turns"), learnt.alias("learnt"), F.length(out.text).cast("bigint").alias("formatted_chars"))
+    said = F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return frame.select(
+        "conv_id", F.size(turns).cast("bigint").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learnt").cast("bigint").alias("loss_chars"), F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its own evidence of quality, the share of good documents on its source's
+    pages in its language, and the posterior with the verdict."""
+    found = F.col("quality_of_document")
+    scored = quality.with_quality(_table(spark, root, "documents").select("doc_id", "text", "source", "lang"),
+                                  _table(spark, root, "labels"), F.col("source"), F.col("lang"))
+    return scored.select("doc_id", "source", "lang", found.evidence.alias("evidence"), found.share.alias("site_share"),
+                         found.posterior.alias("posterior"), (found.posterior >= quality.KEEP_AT).alias("kept"))
+
+
+def learnable(doc_id: Column) -> Column:
+    """Whether a document's labels may be learnt from; a third of all is held out to measure on."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the probability that it is toxic, learnt from labels that are not held out."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    score = toxicity.toxicity(F.col("text"), documents, labels.where(learnable(F.col("doc_id"))))
+    return documents.select("doc_id", (~learnable(F.col("doc_id"))).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its words inside benchmark passages, the items found, and the verdict."""
     hits = F.col("hits")
