@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm import byte_pairs, chat, contamination, quality, secrets, toxicity
+from revpulse.llm import byte_pairs, chat, contamination, near_duplicates, quality, secrets, similar_vectors, toxicity, warc
+from revpulse.llm.staging import Workspace
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +95,26 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *counts,
         F.sha2(_span_text(F.filter(spans, lambda s: s.kind.isin(*known))).cast("binary"), 256).alias("base_sha256"),
         _span_text(spans).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as web archives and read the archives back: per page, its payload's size
+    and digest, the type of its record, and the page that a revisit refers to."""
+    work = Workspace(spark, "archives")
+    records = warc.read_archives(warc.write_archives(_table(spark, root, "pages").select("page_id", "url", "html"), f"{work.path}/warc", work))
+
+    def page(identifier: str) -> Column:
+        return F.regexp_extract(identifier, "<urn:page:(-?[0-9]+)>", 1).cast("bigint")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding, how many others of its label are nearly equal to it, and its group."""
+    return similar_vectors.similar_vectors(_table(spark, root, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the group of texts that share at least 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), words=4, percent=80)
