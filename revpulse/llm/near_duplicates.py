@@ -164,7 +164,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     placed = work.stage(families.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
                         .select("doc_id", "family", "part", "parts"))
     tiles = F.transform(every, lambda o: F.struct(F.least(own, o).alias("part1"), F.greatest(own, o).alias("part2"), (own > o).alias("right")))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
+    # Families grow with the corpus, so the join is planned as a shuffle at every size.
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(placed.hint("merge"), "doc_id")
     found = texts.select("doc_id", "text", "family", F.explode(tiles).alias("t")).select("doc_id", "text", "family", "t.*")
     links = work.stage(found.groupBy("family", "part1", "part2").applyInArrow(linker(words, percent), "a long, b long"))
     reached = components(links, work)
