@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm import byte_pairs, chat, contamination, near_duplicates, quality, secrets, similar_vectors, toxicity, warc
+from revpulse.llm import byte_pairs, chat, contamination, near_duplicates, quality, repeated_passages, secrets, similar_vectors, toxicity, warc
 from revpulse.llm.staging import Workspace
 
 
@@ -118,3 +118,9 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the group of texts that share at least 80 % of their four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), words=4, percent=80)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much of it repeats a passage found elsewhere, and a digest of the rest."""
+    return repeated_passages.without_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
