@@ -188,7 +188,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, flo
     sample is kept for the calibration. Without labels of both kinds, all scores are the share
     of toxic labels."""
     texts, toxic = labelled_sample(documents, labels)
-    apart = np.arange(len(texts)) % 4 == 0
+    apart = np.random.default_rng(3).permutation(len(texts)) % 4 == 0
     n_toxic, n = labels.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic").isin(0, 1))).first()
     base = n_toxic / n if n else 0.0
     if min((toxic[apart] == 1).sum(), (toxic[apart] == 0).sum(), (toxic[~apart] == 1).sum(), (toxic[~apart] == 0).sum()) == 0:
