@@ -25,9 +25,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: does not grow with the square of the length.
 SHORT_WORD = 48
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 #: Characters of text handled at a time within an Arrow batch.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 500_000
 NO_MERGE = np.int32(2**31 - 1)
 
 

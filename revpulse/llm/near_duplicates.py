@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,11 +53,22 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def powers(base: int, n: int, held: dict[int, np.ndarray] = {}) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for the next text."""
-    if len(held.get(base, ())) < n:
-        held[base] = np.concatenate(([np.uint64(1)], np.cumprod(np.full(max(2 * n, 1 << 16), base, dtype=np.uint64))))
-    return held[base][:n]
+#: Powers that a worker keeps for the next text; longer texts compute their own.
+KEPT_POWERS = 1 << 18
+
+
+@lru_cache(maxsize=2)
+def kept_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.concatenate(([1], np.full(KEPT_POWERS - 1, base, dtype=np.uint64))).astype(np.uint64))
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo 2**64."""
+    if n <= KEPT_POWERS:
+        return kept_powers(base)[:n]
+    out = np.full(n, base, dtype=np.uint64)
+    out[0] = 1
+    return np.cumprod(out, out=out)
 
 
 def word_codes(raw: bytes) -> np.ndarray:

@@ -28,7 +28,7 @@ SAMPLE_PER_CLASS, SAMPLE_CHARS = 2000, 10_000
 #: Words in fewer sample documents are passed over in training: they would be learnt by heart.
 LEAST_DOCUMENTS = 4
 STEPS, RATE = 50, 0.08
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 #: Letters, digits and non-ASCII bytes make words; the rest separates them.
 WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
