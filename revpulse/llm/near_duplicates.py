@@ -57,18 +57,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
 KEPT_POWERS = 1 << 18
 
 
+def all_powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, out=out)
+
+
 @lru_cache(maxsize=2)
 def kept_powers(base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate(([1], np.full(KEPT_POWERS - 1, base, dtype=np.uint64))).astype(np.uint64))
+    return all_powers(base, KEPT_POWERS)
 
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
-    if n <= KEPT_POWERS:
-        return kept_powers(base)[:n]
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, out=out)
+    return kept_powers(base)[:n] if n <= KEPT_POWERS else all_powers(base, n)
 
 
 def word_codes(raw: bytes) -> np.ndarray:
