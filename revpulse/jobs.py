@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a CRM mirror folder: ``job(spark, root) -> DataFrame``.
 
 ``root`` holds one Parquet table per CRM source (``leads.parquet``, ``activities.parquet`` ...).
-Range jobs default to the mirror's reporting window, 2025-01-01 to 2026-06-30, and the
-refresh jobs treat the day after it as "today". Jobs that write tables take an ``out``
+Range jobs default to the mirror's reporting window, 2025-01-01 to 2026-06-30; daily
+refreshes follow the calendar. Jobs that write tables take an ``out``
 folder; without one they write under a fresh folder in the session's checkpoint location
 and return what they read back (audit times dropped where the result must be stable).
 """
@@ -22,7 +22,6 @@ from revpulse.sources.crm import Crm, load_crm
 
 WINDOW_START = dt.date(2025, 1, 1)
 WINDOW_END = dt.date(2026, 6, 30)
-MIRROR_TODAY = WINDOW_END + dt.timedelta(days=1)
 LATE_LOAD_CUTOFF = dt.datetime(2026, 6, 1)
 
 
@@ -252,8 +251,8 @@ def late_activity_days(spark, root, cutoff: dt.datetime = LATE_LOAD_CUTOFF) -> D
 # ---- refresh, backfill and monitoring -----------------------------------------------------
 
 def run_daily_metrics(spark, root, out: str | None = None, run_date: dt.date | None = None,
-                      today: dt.date = MIRROR_TODAY) -> DataFrame:
-    """Refresh the seven daily tables for one day (yesterday by default) and return its run-log row."""
+                      today: dt.date | None = None) -> DataFrame:
+    """Refresh the seven daily tables for one day (by default the day before the current date) and return its run-log row."""
     out = out or scratch_path(spark, "daily")
     return refresh.run_daily_metrics(_crm(spark, root), out, run_date, today)
 
@@ -265,12 +264,19 @@ def backfill_date_range(spark, root, out: str | None = None, start=WINDOW_START,
 
 
 def backfill_last_n_days(spark, root, out: str | None = None, n: int = 30,
-                         today: dt.date = MIRROR_TODAY) -> DataFrame:
-    """Refresh the seven daily tables for the n days before today and return the run-log rows."""
+                         today: dt.date | None = None) -> DataFrame:
+    """Refresh the seven daily tables for the n days before today (the current date) and return the run-log rows."""
     out = out or scratch_path(spark, "backfill")
     return refresh.backfill_last_n_days(_crm(spark, root), out, n, today)
 
 
+def refresh_declared_tables(spark, root, out: str | None = None, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Write the lead, rep and status-movement tables that the daily refresh leaves out, for every
+    day of the range, and return the run-log rows."""
+    out = out or scratch_path(spark, "declared")
+    return refresh.backfill_date_range(_crm(spark, root), out, start, end, tuple(refresh.DECLARED_TABLES))
+
+
 def run_log(spark, root, out: str | None = None, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Backfill the window and return the run-log rows that run appended."""
     return backfill_date_range(spark, root, out, start, end)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType, TimestampType
 
 from revpulse.functions.dates import resolve_range, with_days
-from revpulse.operators import funnel, leads as lead_ops, reps as rep_ops
+from revpulse.operators import funnel, leads as lead_ops, reps as rep_ops, stages
 from revpulse.plans.sinks import KeyViolationError, StagedFrame, key_violations, replace_days
 from revpulse.plans.tables import METRIC_TABLES, conform, path_exists
 from revpulse.sources.crm import Crm
@@ -42,6 +42,15 @@ DAILY_TABLES: dict[str, Builder] = {
     "lead_status_snapshot": lambda c, s, e: lead_ops.lead_status_snapshot(c.leads, s, e),
 }
 
+# Declared tables that a refresh writes only when asked to.
+DECLARED_TABLES: dict[str, Builder] = {
+    "daily_lead_metrics": lambda c, s, e: funnel.daily_lead_metrics(c.leads, c.activities, c.opportunities, s, e),
+    "rep_daily_metrics": lambda c, s, e: rep_ops.rep_daily_metrics(c.activities, c.opportunities, c.leads, c.reps, s, e),
+    "funnel_stage_metrics": lambda c, s, e: stages.funnel_stage_metrics(c.stage_history, s, e),
+}
+BUILDERS = DAILY_TABLES | DECLARED_TABLES
+
+BACKFILLS = "backfills"
 RUN_LOG = "run_log"
 RUN_LOG_SCHEMA = StructType([
     StructField("metric_date", DateType(), False),
@@ -88,16 +97,17 @@ def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[
     if not days:
         return spark.createDataFrame([], RUN_LOG_SCHEMA).drop("run_id")
     s, e = days[0], days[-1]
-    if "rep_efficiency_daily" in tables:
+    if {"rep_efficiency_daily", "rep_daily_metrics"} & set(tables):
         check_rep_keys(crm.reps)
     wanted = F.col("metric_date").isin(days) if len(days) != (e - s).days + 1 else F.lit(True)
     shared = {"exec_funnel_daily", "lead_stage_snapshot_daily"} & set(tables)
     # First touch needs the whole activity history; compute it once for every table using it.
     touches = StagedFrame(lead_ops.first_touch_times(crm.activities), "first-touch") if shared else None
     def write_table(t: str) -> dict:
-        build = DAILY_TABLES[t]
+        build = BUILDERS[t]
         frame = build(crm, s, e, touches.df) if t in shared else build(crm, s, e)
-        return replace_days(conform(frame.where(wanted), t), table_path(root, t), days, METRIC_TABLES[t].keys)
+        return replace_days(conform(frame.where(wanted), t), table_path(root, t), days, METRIC_TABLES[t].keys,
+                            METRIC_TABLES[t].audit_column)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
@@ -112,10 +122,21 @@ def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[
     return (spark.read.parquet(table_path(root, RUN_LOG)).where(F.col("run_id") == run_id).drop("run_id"))
 
 
+def start_backfill(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> str:
+    """Record a backfill's range before its first write; returns the id that its log rows carry."""
+    run_id = uuid.uuid4().hex
+    row = [(run_id, start, end, dt.datetime.now(dt.timezone.utc))]
+    (spark.createDataFrame(row, "run_id string, start date, end date, started_at timestamp")
+     .write.mode("append").parquet(table_path(root, BACKFILLS)))
+    return run_id
+
+
 def backfill_date_range(crm: Crm, root: str, start, end, tables: Sequence[str] = tuple(DAILY_TABLES)) -> DataFrame:
     """Recompute every day of an inclusive range; a start after the end writes nothing."""
     s, e = resolve_range(start, end)
-    return refresh_days(crm, root, days_between(s, e), tables)
+    if {"rep_efficiency_daily", "rep_daily_metrics"} & set(tables):
+        check_rep_keys(crm.reps)
+    return refresh_days(crm, root, days_between(s, e), tables, start_backfill(crm.spark, root, s, e))
 
 
 def last_n_days(n: int, today: dt.date | None = None) -> tuple[dt.date, dt.date]:
@@ -139,22 +160,27 @@ def run_daily_metrics(crm: Crm, root: str, run_date: dt.date | None = None,
     return backfill_date_range(crm, root, run_date, run_date)
 
 
-def logged_days(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> set[dt.date]:
-    path = table_path(root, RUN_LOG)
-    if not path_exists(spark, path):
-        return set()
-    rows = (spark.read.parquet(path).where(F.col("metric_date").between(F.lit(start), F.lit(end)))
-            .select("metric_date").distinct().collect())
-    return {r[0] for r in rows}
+def interrupted_backfill(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> tuple[str | None, set[dt.date]]:
+    """The id of the latest backfill of exactly this range, and the days it logged. Days that
+    other runs logged do not count: the sources may have changed since."""
+    if not path_exists(spark, table_path(root, BACKFILLS)):
+        return None, set()
+    runs = spark.read.parquet(table_path(root, BACKFILLS)).where((F.col("start") == F.lit(start)) & (F.col("end") == F.lit(end)))
+    run_id = runs.agg(F.max_by("run_id", "started_at")).first()[0]
+    if run_id is None or not path_exists(spark, table_path(root, RUN_LOG)):
+        return run_id, set()
+    log = spark.read.parquet(table_path(root, RUN_LOG)).where(F.col("run_id") == run_id)
+    return run_id, {r[0] for r in log.select("metric_date").distinct().collect()}
 
 
 def resume_backfill(crm: Crm, root: str, start, end) -> DataFrame:
-    """Finish a backfill that stopped part way: recompute every day of the range with no
-    run-log row (whatever its tables hold), then return each day's latest log entry."""
+    """Finish a backfill that stopped part way: recompute every day of the range that this very
+    backfill has not logged, then return each day's latest log entry."""
     s, e = resolve_range(start, end)
-    missing = sorted(set(days_between(s, e)) - logged_days(crm.spark, root, s, e))
+    run_id, done = interrupted_backfill(crm.spark, root, s, e)
+    missing = sorted(set(days_between(s, e)) - done)
     if missing:
-        refresh_days(crm, root, missing)
+        refresh_days(crm, root, missing, run_id=run_id)
     return latest_log(crm.spark, root, s, e)
 
 

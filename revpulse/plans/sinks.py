@@ -131,14 +131,37 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequen
     return {d: counts.get(d, 0) for d in days}
 
 
+PENDING, FINISHED = "_pending-", "_FINISHED"
+
+
+def finish_interrupted_upserts(spark: SparkSession, path: str, partition_col: str = DATE_COL) -> None:
+    """Complete keyed writes that stopped after their merged rows were stored in the table's
+    folder: an interrupted overwrite may have removed partitions that only this copy holds.
+    The copy is marked as finished and stays, since another run made it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    table = hadoop.Path(path)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(table):
+        return
+    for status in fs.listStatus(table):
+        copy = status.getPath()
+        if (copy.getName().startswith(PENDING) and fs.exists(hadoop.Path(copy, "_SUCCESS"))
+                and not fs.exists(hadoop.Path(copy, FINISHED))):
+            _write_partitions(spark.read.parquet(copy.toString()), path, partition_col)
+            fs.create(hadoop.Path(copy, FINISHED)).close()
+
+
 def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "updated_at",
            partition_col: str = DATE_COL) -> None:
     """Write rows by key: new keys are added, matching keys overwritten (with a fresh audit
-    time) and all other rows of the table kept as they are."""
+    time) and all other rows of the table kept as they are.
+
+    The merged rows are stored beside the partitions before any partition is replaced, and
+    go only when all are. A write that stops in between is finished by the next one."""
     spark = df.sparkSession
     stage = StagedFrame(df.withColumn(audit_column, F.current_timestamp()), "upsert")
-    merged_stage = None
     try:
+        finish_interrupted_upserts(spark, path, partition_col)
         new = stage.df
         require_valid_keys(new, keys, path)
         present = {r[0] for r in new.select(partition_col).distinct().collect()}
@@ -149,13 +172,14 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "u
             # Read with the incoming schema: a table without data files yet reads as empty.
             old = spark.read.schema(new.schema).parquet(path).where(F.col(partition_col).isin(sorted(present)))
             kept = old.join(new.select(*keys), list(keys), "left_anti")
-            merged_stage = StagedFrame(kept.unionByName(new.select(*old.columns)), "merge")
-            merged = merged_stage.df
-        _write_partitions(merged, path, partition_col)
+            merged = kept.unionByName(new.select(*old.columns))
+        pending = f"{path.rstrip('/')}/{PENDING}{uuid.uuid4().hex}"
+        merged.write.parquet(pending)
+        _write_partitions(spark.read.schema(merged.schema).parquet(pending), path, partition_col)
+        copy = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pending)
+        copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(copy, True)
     finally:
         stage.close()
-        if merged_stage is not None:
-            merged_stage.close()
 
 
 def read_table(spark: SparkSession, path: str, drop: Sequence[str] = ("updated_at", "created_at")) -> DataFrame:
@@ -181,10 +205,14 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+    """Read a folder that ``export_csv`` wrote; quoted empty fields are empty text, others NULL."""
+    empty = "\u0001empty"
+    rows = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
             .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", "").option("emptyValue", empty)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .csv(path))
+    return rows.select(*[F.when(F.col(c) != empty, F.col(c)).when(F.col(c) == empty, "").alias(c) if t == "string" else F.col(c)
+                         for c, t in rows.dtypes])

@@ -76,7 +76,11 @@ def judged_lines(records: DataFrame) -> DataFrame:
     keys = F.json_object_keys(p)
     stamp_text = F.get_json_object(p, "$.SystemModstamp")
     stamp = utc_wall_clock(stamp_text, session_tz)
-    is_object = keys.isNotNull() & F.rtrim(p).endswith("}")
+    # JSON functions ignore what follows the first value. Text after the object shows when the
+    # payload is put into an array (which then has more elements or breaks) and into an object.
+    alone = ((F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1)
+             & (F.array_size(F.json_object_keys(F.concat(F.lit('{"v":'), p, F.lit("}")))) == 1))
+    is_object = keys.isNotNull() & alone
     reason = (F.when(_canonical_object(F.col("object_type")).isNull(), F.lit("bad_object"))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
               .when(F.get_json_object(p, "$.Id").isNull(), F.lit("missing_id"))

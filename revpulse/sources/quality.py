@@ -50,11 +50,13 @@ def crm_orphan_report(crm: Crm) -> DataFrame:
     for table, column, target, target_col in REFERENCES:
         ids = (crm.table(target).where(F.col(target_col).isNotNull())
                .select(F.col(target_col).alias("_ref")).distinct().withColumn("_found", F.lit(True)))
-        src = crm.table(table).select(F.col(column).alias("_ref"))
+        # One row for each value: a reference that is mostly NULL is one row of the join.
+        src = crm.table(table).groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+        n = F.col("_n")
         agg = (src.join(ids, "_ref", "left")
-               .agg(F.count(F.lit(1)).alias("n_rows"),
-                    F.count_if(F.col("_ref").isNull()).alias("null_refs"),
-                    F.count_if(F.col("_ref").isNotNull() & F.col("_found").isNull()).alias("orphan_refs")))
+               .agg(F.coalesce(F.sum(n), F.lit(0)).alias("n_rows"),
+                    F.coalesce(F.sum(F.when(F.col("_ref").isNull(), n)), F.lit(0)).alias("null_refs"),
+                    F.coalesce(F.sum(F.when(F.col("_ref").isNotNull() & F.col("_found").isNull(), n)), F.lit(0)).alias("orphan_refs")))
         parts.append(agg.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                                 F.col("n_rows").cast("bigint"), F.col("null_refs").cast("bigint"),
                                 F.col("orphan_refs").cast("bigint")))
