@@ -99,7 +99,8 @@ def test_csv_keeps_empty_text_apart_from_null(spark):
 def test_lead_interaction_counts_by_hand(spark, data_dir):
     source = os.path.join(data_dir, "sf0.01")
     c = load_crm(spark, source)
-    touches = Counter(r.lead_id for r in c.interactions.select("lead_id").collect())
+    # Interactions without an id are not counted.
+    touches = Counter(r.lead_id for r in c.interactions.where("interaction_id is not null").select("lead_id").collect())
     names = {r.rep_id: r.rep_name for r in c.reps.collect()}
     # A lead that was loaded twice joins its interactions twice.
     copies = Counter((r.lead_id, r.created_at, names.get(r.rep_id)) for r in c.leads.collect())
