@@ -1,7 +1,7 @@
 """Daily refresh, backfills, the run log and freshness monitoring.
 
 A refresh recomputes the daily metric tables for a set of days in one plan per table
-(sources scanned once, grouped by day), replaces those days in each table, and only then
+(grouped by day, whatever the range), replaces those days in each table, and only then
 appends one run-log row per day. A run that stops part way leaves some days written but
 unlogged; rerunning recomputes every unlogged day, so the tables end as after an
 uninterrupted run.
