@@ -1,6 +1,6 @@
 """Company-wide daily funnel tables.
 
-Each table is built from per-day partial aggregates of every source (one scan each, grouped
+Each table is built from per-day partial aggregates of every source (grouped
 by day), combined with a day spine so empty days still get a row. A range result therefore
 equals the union of one-day results, and the number of scans does not grow with the range.
 """
