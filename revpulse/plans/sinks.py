@@ -105,11 +105,13 @@ def _day_counts(staged: DataFrame, keys: Sequence[str], what: str) -> dict:
 
 
 def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequence[str],
-                 audit_column: str = "updated_at") -> dict:
+                 audit_column: str = "updated_at", keep_copy: bool = False) -> dict:
     """Replace the given days of the table at ``path`` with ``df``'s rows.
 
     Rows dated outside ``days`` are refused. Days of ``days`` that get no rows are emptied.
-    Returns the number of rows each replaced day now holds (0 for emptied days).
+    Returns the number of rows each replaced day now holds (0 for emptied days). Set ``keep_copy``
+    when rows of ``df`` exist only in the days it replaces: a write that stops part way can then
+    be completed by ``finish_interrupted_writes``.
     """
     spark = df.sparkSession
     days = set(days)
@@ -123,7 +125,7 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequen
             raise ValueError(f"rows dated outside the replaced days: {sorted(outside)[:5]}")
         stamped = staged.withColumn(audit_column, F.current_timestamp())
         if present or not path_exists(spark, path):
-            _write_partitions(stamped, path)
+            (_write_through_copy if keep_copy else _write_partitions)(stamped, path)
         stale = (partition_days(spark, path) & days) - present
         _clear_days(spark, path, stamped, stale)
     finally:
@@ -134,7 +136,7 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequen
 PENDING, FINISHED = "_pending-", "_FINISHED"
 
 
-def finish_interrupted_upserts(spark: SparkSession, path: str, partition_col: str = DATE_COL) -> None:
+def finish_interrupted_writes(spark: SparkSession, path: str, partition_col: str = DATE_COL) -> None:
     """Complete keyed writes that stopped after their merged rows were stored in the table's
     folder: an interrupted overwrite may have removed partitions that only this copy holds.
     The copy is marked as finished and stays, since another run made it."""
@@ -151,6 +153,16 @@ def finish_interrupted_upserts(spark: SparkSession, path: str, partition_col: st
             fs.create(hadoop.Path(copy, FINISHED)).close()
 
 
+def _write_through_copy(df: DataFrame, path: str, partition_col: str = DATE_COL) -> None:
+    """Overwrite the partitions present in ``df`` from a copy in the table's folder, which goes
+    only when all of them are written."""
+    pending = f"{path.rstrip('/')}/{PENDING}{uuid.uuid4().hex}"
+    df.write.parquet(pending)
+    _write_partitions(df.sparkSession.read.schema(df.schema).parquet(pending), path, partition_col)
+    copy = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(pending)
+    copy.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(copy, True)
+
+
 def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "updated_at",
            partition_col: str = DATE_COL) -> None:
     """Write rows by key: new keys are added, matching keys overwritten (with a fresh audit
@@ -161,7 +173,7 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "u
     spark = df.sparkSession
     stage = StagedFrame(df.withColumn(audit_column, F.current_timestamp()), "upsert")
     try:
-        finish_interrupted_upserts(spark, path, partition_col)
+        finish_interrupted_writes(spark, path, partition_col)
         new = stage.df
         require_valid_keys(new, keys, path)
         present = {r[0] for r in new.select(partition_col).distinct().collect()}
@@ -173,11 +185,7 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "u
             old = spark.read.schema(new.schema).parquet(path).where(F.col(partition_col).isin(sorted(present)))
             kept = old.join(new.select(*keys), list(keys), "left_anti")
             merged = kept.unionByName(new.select(*old.columns))
-        pending = f"{path.rstrip('/')}/{PENDING}{uuid.uuid4().hex}"
-        merged.write.parquet(pending)
-        _write_partitions(spark.read.schema(merged.schema).parquet(pending), path, partition_col)
-        copy = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pending)
-        copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(copy, True)
+        _write_through_copy(merged, path, partition_col)
     finally:
         stage.close()
 

@@ -4,8 +4,8 @@ Every line is judged on its own (re-sent copies included). Valid lines are parse
 declared schema; per (object, Id) the line with the latest SystemModstamp wins, ties going
 to the larger record_id. ``max_by`` merges map-side, so an id re-sent many times costs one
 row per task before the shuffle. A winning delete removes the id from its mirror table;
-otherwise the id's rows become one row built from the payload, absent fields keeping
-their old values.
+otherwise the id's rows become one row built from the payload. Fields that are absent or
+hold no readable value keep their old values; a JSON null clears them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revpulse.session import checkpoint_root
 from revpulse.sources.crm import CRM_SCHEMAS, Crm
 
 # Accepted object types (matched trimmed, ignoring case) and their canonical names.
@@ -69,8 +70,8 @@ def _canonical_object(col: Column) -> Column:
 
 
 def judged_lines(records: DataFrame) -> DataFrame:
-    """Every export line with its canonical object, parsed payload, field list and the
-    first failed check (NULL when valid)."""
+    """Every export line with its canonical object, parsed payload, the fields that are JSON
+    null, and the first failed check (NULL when valid)."""
     session_tz = records.sparkSession.conf.get("spark.sql.session.timeZone")
     p = F.col("payload")
     keys = F.json_object_keys(p)
@@ -86,10 +87,11 @@ def judged_lines(records: DataFrame) -> DataFrame:
               .when(F.get_json_object(p, "$.Id").isNull(), F.lit("missing_id"))
               .when(F.from_json(p, "Id BIGINT")["Id"].isNull(), F.lit("bad_id"))
               .when(stamp_text.isNull() | ~stamp_text.rlike(ISO_8601) | stamp.isNull(), F.lit("bad_modstamp")))
+    cleared = F.map_keys(F.map_filter(F.from_json(p, "map<string,string>"), lambda _, v: v.isNull()))
     return records.select(
         "record_id", "object_type", "exported_at", "payload",
         _canonical_object(F.col("object_type")).alias("object"),
-        F.from_json(p, PAYLOAD_SCHEMA).alias("j"), keys.alias("fields"), stamp.alias("modstamp"),
+        F.from_json(p, PAYLOAD_SCHEMA).alias("j"), cleared.alias("cleared"), stamp.alias("modstamp"),
         reason.alias("reason"))
 
 
@@ -103,9 +105,9 @@ def latest_versions(records: DataFrame) -> DataFrame:
     """The winning valid line per (object, Id): latest SystemModstamp, then record_id."""
     valid = judged_lines(records).where(F.col("reason").isNull())
     return (valid.groupBy("object", F.col("j.Id").alias("id"))
-            .agg(F.max_by(F.struct("record_id", "j", "fields", "modstamp"),
+            .agg(F.max_by(F.struct("record_id", "j", "cleared", "modstamp"),
                           F.struct("modstamp", "record_id")).alias("w"))
-            .select("object", "id", "w.record_id", "w.j", "w.fields", "w.modstamp",
+            .select("object", "id", "w.record_id", "w.j", "w.cleared", "w.modstamp",
                     F.coalesce(F.col("w.j.IsDeleted"), F.lit(False)).alias("is_deleted")))
 
 
@@ -116,15 +118,16 @@ class IngestResult:
     quarantine: DataFrame
 
 
-def _field_value(column: str, field: str, session_tz: str) -> Column:
-    raw = F.col(f"j.{field}")
+def field_value(field: str, old: Column, session_tz: str) -> Column:
+    """A winning line's value of ``field``, or ``old`` where the line doesn't state one."""
+    value = F.col(f"j.{field}")
     if field in ("CreatedDate", "ActivityDate"):
-        return utc_wall_clock(raw, session_tz)
-    if field == "SystemModstamp":
-        return F.col("modstamp")
-    if field == "CloseDate":
-        return F.try_to_date(raw)
-    return raw
+        value = utc_wall_clock(value, session_tz)
+    elif field == "SystemModstamp":
+        value = F.col("modstamp")
+    elif field == "CloseDate":
+        value = F.try_to_date(value)
+    return F.coalesce(value, F.when(~F.array_contains("cleared", field), old))
 
 
 def merge_object(mirror: DataFrame, winners: DataFrame, key: str, mapping: dict[str, str],
@@ -145,9 +148,7 @@ def merge_object(mirror: DataFrame, winners: DataFrame, key: str, mapping: dict[
         if c == key:
             built.append(F.col(key))
         elif c in mapping:
-            present = F.array_contains(F.col("fields"), mapping[c])
-            built.append(F.when(present, _field_value(c, mapping[c], session_tz))
-                         .otherwise(F.col(f"old.{c}")).cast(mirror.schema[c].dataType).alias(c))
+            built.append(field_value(mapping[c], F.col(f"old.{c}"), session_tz).cast(mirror.schema[c].dataType).alias(c))
         else:
             built.append(F.col(f"old.{c}").alias(c))
     kept = mirror.join(w.select(key), key, "left_anti")
@@ -156,10 +157,12 @@ def merge_object(mirror: DataFrame, winners: DataFrame, key: str, mapping: dict[
 
 def ingest_crm_exports(crm: Crm, records: DataFrame | None = None) -> IngestResult:
     """Validate, pick the latest version per id and merge into leads, opportunities and
-    activities. The mirror frames are only read; the result frames are new tables."""
+    activities. The mirror frames are only read; the result frames are new tables. The winning
+    lines are worked out once and kept in the checkpoint folder for all three."""
     records = records if records is not None else crm.export_records
     session_tz = crm.spark.conf.get("spark.sql.session.timeZone")
-    winners = latest_versions(records)
+    checkpoint_root(crm.spark)
+    winners = latest_versions(records).checkpoint()
     tables, actions = {}, []
     for obj, (table, key, mapping) in MAPPINGS.items():
         merged, act = merge_object(crm.table(table), winners.where(F.col("object") == obj), key, mapping, session_tz)

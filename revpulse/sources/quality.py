@@ -130,14 +130,19 @@ DEDUP_TABLES = (("leads", "lead_id", "modified_at"), ("activities", "activity_id
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per key value: the row with the latest ``version`` (any one on ties).
+    """One row per key value: the row with the latest ``version`` (any one on ties; a missing
+    version is the oldest).
 
-    ``max_by`` is a mergeable aggregate, so copies collapse map-side and a key held by a
-    large share of the rows is reduced before the shuffle."""
+    Few keys repeat. They are found by counting keys alone, and only their rows are reduced;
+    the others pass as they are. ``max_by`` merges map-side, so a key held by a large share of
+    the rows is reduced before the shuffle."""
     cols = df.columns
-    return (df.groupBy(key)
-            .agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-            .select(*[F.col("_row")[c].alias(c) for c in cols]))
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key")
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    latest = (df.join(repeated, same, "left_semi").groupBy(key)
+              .agg(F.max_by(F.struct(*cols), F.struct(version)).alias("_row"))
+              .select(*[F.col("_row")[c].alias(c) for c in cols]))
+    return df.join(repeated, same, "left_anti").unionByName(latest)
 
 
 def deduplicate_crm_mirror(crm: Crm, out: str, tables=DEDUP_TABLES) -> DataFrame:

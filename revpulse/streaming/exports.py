@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revpulse.plans import sinks
 from revpulse.plans.tables import path_exists
-from revpulse.sources.exports import MAPPINGS, _field_value, judged_lines, latest_versions
+from revpulse.sources.exports import MAPPINGS, field_value, judged_lines, latest_versions
 from revpulse.streaming.feeds import read_feed
 
 LEAD_BUCKETS = 64
@@ -29,7 +29,7 @@ STATE_DDL = ("lead_id bigint, deleted boolean, rep_id bigint, created_at timesta
 def _latest_mirror_rows(leads: DataFrame) -> DataFrame:
     cols = ["lead_id", *LEAD_COLUMNS]
     return (leads.where(F.col("lead_id").isNotNull()).groupBy("lead_id")
-            .agg(F.max_by(F.struct(*cols[1:]), F.col("modified_at")).alias("m"))
+            .agg(F.max_by(F.struct(*cols[1:]), F.struct("modified_at")).alias("m"))
             .select("lead_id", *[F.col(f"m.{c}").alias(c) for c in LEAD_COLUMNS]))
 
 
@@ -63,7 +63,7 @@ def apply_lead_versions(spark: SparkSession, batch: DataFrame, leads: DataFrame,
         built = []
         for c in LEAD_COLUMNS:
             old = F.when(had_row, F.when(~F.col("p_deleted"), F.col(f"p_{c}"))).otherwise(F.col(f"m_{c}"))
-            value = F.when(F.array_contains("fields", mapping[c]), _field_value(c, mapping[c], session_tz)).otherwise(old)
+            value = field_value(mapping[c], old, session_tz)
             built.append(F.when(F.col("is_deleted"), F.lit(None)).otherwise(value)
                          .cast(leads.schema[c].dataType).alias(c))
         rows = j.select("lead_id", F.col("is_deleted").alias("deleted"), *built,

@@ -45,19 +45,24 @@ ACTIVITY_KEYS = ["metric_date", "rep_id"]
 
 
 def rep_activity_updates(activities: DataFrame, reps: DataFrame) -> DataFrame:
-    """Running per (day, rep) activity counts of a stream, reps mapped or -1 'Unassigned'."""
-    known = reps.select(F.col("rep_id").alias("_rid"), F.col("rep_name").alias("_rname"), F.lit(True).alias("_k"))
+    """Running per (day, rep) activity counts of a stream, reps mapped or -1 'Unassigned'.
+
+    The state is kept by rep id; names are added to the counts, so a renamed rep keeps counting."""
+    known = reps.select(F.col("rep_id").alias("_rid"), F.lit(True).alias("_k"))
+    names = reps.select("rep_id", "rep_name", F.lit(True).alias("_named"))
     rows = (activities.where(F.col("activity_ts").isNotNull())
             .join(known, activities["rep_id"] == known["_rid"], "left")
             .select(F.to_date("activity_ts").alias("metric_date"),
                     F.when(F.col("_k"), F.col("rep_id")).otherwise(F.lit(-1).cast("bigint")).alias("rep_id"),
-                    F.when(F.col("_k"), F.col("_rname")).otherwise(F.lit("Unassigned")).alias("rep_name"),
                     "activity_type"))
-    return (rows.groupBy("metric_date", "rep_id", "rep_name")
-            .agg(F.count_if(code_equals("activity_type", "call")).cast("int").alias("calls"),
-                 F.count_if(code_equals("activity_type", "email")).cast("int").alias("emails"),
-                 F.count_if(code_equals("activity_type", "meeting")).cast("int").alias("meetings"),
-                 F.count(F.lit(1)).cast("int").alias("total_activities")))
+    counts = (rows.groupBy("metric_date", "rep_id")
+              .agg(F.count_if(code_equals("activity_type", "call")).cast("int").alias("calls"),
+                   F.count_if(code_equals("activity_type", "email")).cast("int").alias("emails"),
+                   F.count_if(code_equals("activity_type", "meeting")).cast("int").alias("meetings"),
+                   F.count(F.lit(1)).cast("int").alias("total_activities")))
+    return counts.join(names, "rep_id", "left").select(
+        "metric_date", "rep_id", F.when(F.col("_named"), F.col("rep_name")).otherwise(F.lit("Unassigned")).alias("rep_name"),
+        "calls", "emails", "meetings", "total_activities")
 
 
 def keyed_upsert_writer(out: str, keys: list[str], partition_col: str = "metric_date") -> BatchWriter:
@@ -84,6 +89,7 @@ def _engaged_writer(out: str, leads: DataFrame) -> BatchWriter:
     """Move each lead whose earliest touch changed to its new day, then recount the days
     it left and entered. Counts are written before the per-lead table, both derived from
     the per-lead table as it stood before the batch, so a replay recomputes the same days.
+    Days of the per-lead table are replaced from a copy, since they also hold other leads.
 
     Only leads present in ``leads`` count; the check runs on the batch's updated ids.
     A lead's earliest touch only moves earlier, so its previous day is on or after its new
@@ -101,8 +107,10 @@ def _engaged_writer(out: str, leads: DataFrame) -> BatchWriter:
             new_days = {r[0] for r in upd.select("metric_date").distinct().collect()}
             if not new_days:
                 return
+            sinks.finish_interrupted_writes(spark, leads_path)
             if path_exists(spark, leads_path):
-                current = spark.read.parquet(leads_path).where(F.col("metric_date") >= F.lit(min(new_days)))
+                # With a schema, a table without data files yet reads as empty.
+                current = spark.read.schema(upd.schema).parquet(leads_path).where(F.col("metric_date") >= F.lit(min(new_days)))
                 old_days = {r[0] for r in current.join(upd.select("lead_id"), "lead_id", "left_semi")
                             .select("metric_date").distinct().collect()}
                 kept = (current.where(F.col("metric_date").isin(sorted(new_days | old_days)))
@@ -116,7 +124,7 @@ def _engaged_writer(out: str, leads: DataFrame) -> BatchWriter:
                 counts = (state_stage.df.groupBy("metric_date")
                           .agg(F.count(F.lit(1)).cast("int").alias("leads_engaged")))
                 sinks.replace_days(counts, counts_path, days, ["metric_date"])
-                sinks.replace_days(state_stage.df, leads_path, days, ["lead_id"])
+                sinks.replace_days(state_stage.df, leads_path, days, ["lead_id"], keep_copy=True)
             finally:
                 state_stage.close()
         finally:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revpulse.plans import sinks
 from revpulse.sources.crm import CRM_SCHEMAS, Crm
 from revpulse.sources.exports import ingest_crm_exports, quarantined_export_records
+from revpulse.sources.quality import latest_per_key
 from tests.conftest import ts
 
 # Export lines made up for the test: updates, a delete, a re-sent copy, an older version
@@ -132,3 +133,17 @@ def test_export_records_round_trip_through_json_lines(spark, records):
     back = read_export_files(spark, out)
     assert sorted(back.collect()) == sorted(records.collect())
     assert {r.record_id for r in quarantined_export_records(back).collect()} == {8, 9, 10, 11, 12}
+
+
+def test_unreadable_values_keep_the_old_ones_and_null_clears_them(spark, golden):
+    # A made-up line: the owner is no number, the creation time no time, and the source is null.
+    line = '{"Id":101,"OwnerId":"abc","CreatedDate":"soon","LeadSource":null,"SystemModstamp":"2025-03-12T09:00:00Z"}'
+    records = spark.createDataFrame([(1, "Lead", ts("2025-03-12 10:00:00"), line)], CRM_SCHEMAS["crm_export_records"])
+    lead = ingest_crm_exports(golden, records).tables["leads"].where("lead_id = 101").first()
+    assert (lead.rep_id, lead.created_at, lead.status, lead.lead_source) == (1, ts("2025-03-10 00:00:00"), "New", None)
+
+
+def test_latest_per_key_keeps_one_row_for_each_key(spark):
+    rows = [(1, 5, "a"), (1, 7, "b"), (2, None, "c"), (3, None, "d"), (3, 1, "e"), (None, 1, "f"), (None, 2, "g"), (4, 1, "h"), (4, 1, "h")]
+    got = latest_per_key(spark.createDataFrame(rows, "id int, version int, name string"), "id", "version").collect()
+    assert {r.id: r.name for r in got} == {1: "b", 2: "c", 3: "e", None: "g", 4: "h"} and len(got) == 5

@@ -14,6 +14,7 @@ from revpulse.plans import refresh, sinks
 from revpulse.session import scratch_path
 from revpulse.sources.crm import load_crm
 from revpulse.sources.exports import judged_lines
+from revpulse.streaming import feeds
 
 D = dt.date
 
@@ -108,3 +109,29 @@ def test_lead_interaction_counts_by_hand(spark, data_dir):
     for job in (jobs.lead_interaction_counts, jobs.lead_interaction_export):
         got = [tuple(r) for r in job(spark, source).collect()]
         assert set(got) == want and len(got) == len(want)
+
+
+def test_an_interrupted_batch_of_engaged_leads_loses_no_lead(spark, monkeypatch):
+    out, day, earlier = scratch_path(spark, "test-engaged"), D(2025, 1, 2), D(2025, 1, 1)
+    leads = spark.createDataFrame([(1,), (2,), (3,)], "lead_id bigint")
+    apply = feeds._engaged_writer(out, leads)
+
+    def touches(*rows):
+        return spark.createDataFrame([(i, dt.datetime.combine(d, dt.time(9))) for i, d in rows], "lead_id bigint, first_touch_at timestamp_ntz")
+
+    apply(touches((1, day), (2, day)), 0)
+    write = sinks._write_partitions
+
+    def stop_after_removal(df, to, column=sinks.DATE_COL):
+        if not to.endswith("engaged_leads"):
+            return write(df, to, column)
+        sinks._clear_days(spark, to, df, [day])
+        raise RuntimeError("stopped")
+
+    batch = touches((1, earlier), (3, day))
+    monkeypatch.setattr(sinks, "_write_partitions", stop_after_removal)
+    with pytest.raises(RuntimeError, match="stopped"):
+        apply(batch, 1)
+    monkeypatch.setattr(sinks, "_write_partitions", write)
+    apply(batch, 1)
+    assert {tuple(r) for r in feeds.leads_engaged_daily(spark, out).collect()} == {(earlier, 1), (day, 2)}

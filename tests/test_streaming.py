@@ -52,6 +52,19 @@ def test_activity_stream_restarts_and_matches_batch(spark, golden):
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
 
 
+def test_a_renamed_rep_keeps_counting(spark, golden):
+    base = tempfile.mkdtemp(prefix="revpulse-test-renamed-")
+    feed, out, ckpt = f"{base}/feed", f"{base}/out", f"{base}/ckpt"
+    _feed(spark, feed, 0, 1)
+    feeds.start_rep_activity_stream(spark, feed, golden.reps, out, ckpt).awaitTermination()
+    spark.createDataFrame([(8, 101, 1, ts("2025-03-10 07:00:00"), "call", None, ts("2025-03-21 08:00:00"))], CRM_SCHEMAS["activities"]) \
+        .write.parquet(f"{feed}/chunk=0009")
+    renamed = golden.reps.withColumn("rep_name", F.concat(F.lit("New "), "rep_name"))
+    feeds.start_rep_activity_stream(spark, feed, renamed, out, ckpt).awaitTermination()
+    got = {r.rep_id: (r.rep_name, r.calls) for r in sinks.read_table(spark, out).collect()}
+    assert got[1] == ("New Rep A", 2)
+
+
 def test_engagement_stream_moves_leads_to_earlier_days(spark, golden):
     base = tempfile.mkdtemp(prefix="revpulse-test-engaged-")
     feed, out, ckpt = f"{base}/feed", f"{base}/out", f"{base}/ckpt"
