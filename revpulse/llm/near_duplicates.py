@@ -7,9 +7,12 @@ candidates. With 32 bands of 4 values, two documents that share four fifths of t
 missed once in some twenty million pairs.
 
 Documents with equal words are one class from the start, and only one of them is compared.
-Candidates that hang together form a family. Families are compared in full, on the whole sets,
-and a large one in pairs of blocks of bounded size; what leaves a block pair is at most one link
-for each document, not the pairs.
+Candidates that hang together form a family, which is compared on the whole sets, in blocks of
+bounded size. Each block is compared within itself and with a few hubs, documents that visit all
+blocks of their family, so near-copies mostly find together at once, at a cost that grows with the
+family and not with its square. Links inside a group that already hangs together can change nothing;
+only documents outside their family's largest group are then compared with all others. What leaves
+a block is at most one link for each document, not the pairs.
 
 Null texts and texts without words have an empty set and link with nothing. A text with fewer
 words than a shingle has its whole word sequence as its one shingle.
@@ -23,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.llm.graph import components
@@ -34,6 +37,8 @@ SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
 PERMUTATIONS, BAND_ROWS = 64, 4
 #: Documents and shingles in one block of a family.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1_000_000
+#: Documents of a family that are compared with all of its blocks.
+HUBS = 8
 #: Shingles hashed under all permutations at a time, and shared ones counted at a time.
 HASH_STEP, COUNT_STEP = 4096, 4096
 SKETCH = "doc_id long, same binary, n_shingles long, bands array<long>"
@@ -160,6 +165,36 @@ def linker(words: int, percent: int):
     return link
 
 
+def blocks_for(documents: Column, n_shingles: Column) -> Column:
+    return F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, n_shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def place(families: DataFrame) -> DataFrame:
+    """Deal the documents of each family to blocks, and choose its hubs."""
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))
+    hubs = F.array(*[F.min(F.when(bucket == k, F.col("doc_id"))) for k in range(HUBS)])
+    sizes = families.groupBy("family").agg(blocks_for(F.count(F.lit(1)), F.sum("n_shingles")).alias("parts"), F.array_compact(hubs).alias("hubs"))
+    return families.join(sizes, "family").select(
+        "doc_id", "family", "n_shingles", "parts", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"),
+        F.array_contains("hubs", F.col("doc_id")).alias("hub"))
+
+
+def outsiders(placed: DataFrame, reached: DataFrame, work: Workspace) -> DataFrame:
+    """The documents of families in which some stay outside the largest group, each with the block
+    pairs that it belongs to: every pair of blocks of which one holds outsiders."""
+    split = work.stage(placed.where("parts > 1").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "family", "n_shingles", "parts", "part", F.coalesce("component", "doc_id").alias("component")))
+    groups = split.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"))
+    order = F.struct("n", "component")
+    outside = groups.groupBy("family").agg(F.max_by("component", order).alias("largest"), (F.sum("n") - F.max("n")).alias("n"),
+                                           (F.sum("s") - F.max_by("s", order)).alias("s")).where("n > 0")
+    outside = outside.select("family", "largest", blocks_for(F.col("n"), F.col("s")).alias("outer"))
+    apart, outer = F.col("component") != F.col("largest"), F.col("outer")
+    own = F.when(apart, F.pmod(F.xxhash64("doc_id"), outer).cast("int")).otherwise(outer + F.col("part"))
+    others = F.sequence(F.lit(0), F.when(apart, outer + F.col("parts")).otherwise(outer) - 1)
+    return split.join(outside, "family").select("doc_id", others.alias("others"), own.alias("own"))
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """For each (doc_id, text) row: the size of its set, the smallest doc_id that links lead to,
     and whether it is that document. Documents link when they share ``percent`` of all shingles
@@ -172,17 +207,22 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     leaders = work.stage(keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     families = components(keys.join(leaders, "band").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), work)
     families = work.stage(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(classes.select("doc_id", "n_shingles"), "doc_id"))
-    parts = work.stage(families.groupBy("family").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts")))
-    own, every = F.col("part"), F.sequence(F.lit(0), F.col("parts") - 1)
-    placed = work.stage(families.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-                        .select("doc_id", "family", "part", "parts"))
-    tiles = F.transform(every, lambda o: F.struct(F.least(own, o).alias("part1"), F.greatest(own, o).alias("part2"), (own > o).alias("right")))
+    placed = work.stage(place(families))
     # Families grow with the corpus, so the join is planned as a shuffle at every size.
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(placed.hint("merge"), "doc_id")
-    found = texts.select("doc_id", "text", "family", F.explode(tiles).alias("t")).select("doc_id", "text", "family", "t.*")
-    links = work.stage(found.groupBy("family", "part1", "part2").applyInArrow(linker(words, percent), "a long, b long"))
-    reached = components(links, work)
+    texts = work.stage(documents.select(F.col("doc_id").cast("long"), "text").join(placed.select("doc_id", "family", "parts", "part", "hub").hint("merge"), "doc_id"))
+
+    def links(tiles: DataFrame) -> DataFrame:
+        return work.stage(tiles.groupBy("family", "part1", "part2").applyInArrow(linker(words, percent), "a long, b long"))
+
+    visited = F.when(F.col("hub"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    reached = work.stage(components(links(texts.select("doc_id", "text", "family", F.explode(visited).alias("part1")).select(
+        "*", F.col("part1").alias("part2"), F.lit(False).alias("right"))), work))
+    apart = work.stage(outsiders(placed, reached, work))
+    if not apart.isEmpty():
+        own, other = F.col("own"), F.col("other")
+        tiles = texts.select("doc_id", "text", "family").join(apart.hint("merge"), "doc_id").select("doc_id", "text", "family", "own", F.explode("others").alias("other"))
+        late = links(tiles.select("doc_id", "text", "family", F.least(own, other).alias("part1"), F.greatest(own, other).alias("part2"), (own > other).alias("right")))
+        reached = components(late.unionByName(reached.select(F.col("node").alias("a"), F.col("component").alias("b"))), work)
     result = work.stage(classes.select("same", "doc_id").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                         .select("same", F.coalesce("component", "doc_id").alias("component")))
     out = sketch.select("doc_id", "same", "n_shingles").join(result, "same", "left")

@@ -68,5 +68,22 @@ def test_made_up_copies(spark, monkeypatch):
     check(spark, texts, 5)
 
 
+def test_made_up_clusters_in_one_family(spark, monkeypatch):
+    # Made-up texts: every third word run is common to all, so bands may join clusters that are
+    # no near-copies; a chain of texts links documents that blocks and hubs do not bring together.
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    monkeypatch.setattr(near_duplicates, "BAND_ROWS", 1)
+    rng = random.Random(5)
+    chain = [f"c{i}" for i in range(300)]
+    texts = {rng.randrange(10**9): " ".join(chain[6 * k:6 * k + 100]) for k in range(33)}
+    for cluster in range(6):
+        words = [f"c{i}" for i in range(60)] + [f"k{cluster}_{i}" for i in range(60)]
+        for copy in range(7):
+            texts[rng.randrange(10**9)] = " ".join(words + [f"e{copy}"])
+    want = check(spark, texts, 5)
+    assert len({root for _, root in want.values()}) == 7
+
+
 def test_empty_table(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
