@@ -169,11 +169,12 @@ def blocks_for(documents: Column, n_shingles: Column) -> Column:
     return F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, n_shingles / BLOCK_SHINGLES)).cast("int")
 
 
-def place(families: DataFrame) -> DataFrame:
-    """Deal the documents of each family to blocks, and choose its hubs."""
+def place(families: DataFrame, work: Workspace) -> DataFrame:
+    """Deal the documents of each family to blocks, and choose its hubs. What is known of a family
+    is stored before the join, so that a large family is not tied to the task that summed it."""
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))
     hubs = F.array(*[F.min(F.when(bucket == k, F.col("doc_id"))) for k in range(HUBS)])
-    sizes = families.groupBy("family").agg(blocks_for(F.count(F.lit(1)), F.sum("n_shingles")).alias("parts"), F.array_compact(hubs).alias("hubs"))
+    sizes = work.stage(families.groupBy("family").agg(blocks_for(F.count(F.lit(1)), F.sum("n_shingles")).alias("parts"), F.array_compact(hubs).alias("hubs")))
     return families.join(sizes, "family").select(
         "doc_id", "family", "n_shingles", "parts", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"),
         F.array_contains("hubs", F.col("doc_id")).alias("hub"))
@@ -188,7 +189,7 @@ def outsiders(placed: DataFrame, reached: DataFrame, work: Workspace) -> DataFra
     order = F.struct("n", "component")
     outside = groups.groupBy("family").agg(F.max_by("component", order).alias("largest"), (F.sum("n") - F.max("n")).alias("n"),
                                            (F.sum("s") - F.max_by("s", order)).alias("s")).where("n > 0")
-    outside = outside.select("family", "largest", blocks_for(F.col("n"), F.col("s")).alias("outer"))
+    outside = work.stage(outside.select("family", "largest", blocks_for(F.col("n"), F.col("s")).alias("outer")))
     apart, outer = F.col("component") != F.col("largest"), F.col("outer")
     own = F.when(apart, F.pmod(F.xxhash64("doc_id"), outer).cast("int")).otherwise(outer + F.col("part"))
     others = F.sequence(F.lit(0), F.when(apart, outer + F.col("parts")).otherwise(outer) - 1)
@@ -207,7 +208,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     leaders = work.stage(keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     families = components(keys.join(leaders, "band").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), work)
     families = work.stage(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(classes.select("doc_id", "n_shingles"), "doc_id"))
-    placed = work.stage(place(families))
+    placed = work.stage(place(families, work))
     # Families grow with the corpus, so the join is planned as a shuffle at every size.
     texts = work.stage(documents.select(F.col("doc_id").cast("long"), "text").join(placed.select("doc_id", "family", "parts", "part", "hub").hint("merge"), "doc_id"))
 
