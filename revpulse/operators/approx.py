@@ -1,6 +1,6 @@
 """Approximate distinct counts and quantiles for very large activity volumes.
 
-HyperLogLog++ sketches and Greenwald-Khanna quantile summaries are merged across partitions,
+HyperLogLog sketches and Greenwald-Khanna quantile summaries are merged across partitions,
 so a hot rep or day never gathers its raw values in one task.
 """
 
@@ -14,6 +14,8 @@ from revpulse.operators.leads import touch_latency_values
 
 # Relative standard deviation of the distinct-count sketch (1%, well inside a 5% bound).
 DISTINCT_RSD = 0.01
+# Log2 of the buckets in a sketch that starts as a list of values (0.8% error once it is full).
+SKETCH_LOG_BUCKETS = 14
 # Quantile summary accuracy: rank error at most 1/10000 of the values.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,12 +29,13 @@ def approx_engaged_leads_daily(activities: DataFrame, start, end) -> DataFrame:
 
 
 def approx_active_leads_per_rep(activities: DataFrame, start, end) -> DataFrame:
-    """Estimated distinct leads each acting rep touched per day."""
+    """Estimated distinct leads each acting rep touched per day. Most groups hold a handful of
+    leads, so the sketch is one whose size follows its content."""
     s, e = resolve_range(start, end)
     return (activities.where(ts_in_days("activity_ts", s, e) & F.col("lead_id").isNotNull()
                              & F.col("rep_id").isNotNull())
             .groupBy(F.to_date("activity_ts").alias("metric_date"), "rep_id")
-            .agg(F.approx_count_distinct("lead_id", DISTINCT_RSD).cast("double").alias("leads_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", SKETCH_LOG_BUCKETS)).cast("double").alias("leads_estimate")))
 
 
 def first_touch_latency_quantiles(leads: DataFrame, activities: DataFrame, start, end) -> DataFrame:
