@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from revpulse.llm import contamination, jobs
@@ -60,3 +63,44 @@ def test_odd_rows_and_several_blocks(spark):
                 assert [r.text[s.start:s.end] for s in r.h.spans] == ["Ä tiny\n item. Other-words"]
     empty = bench.limit(0)
     assert frame.select(contamination.contamination(F.col("text"), empty).alias("h")).where("h.n_hit > 0").count() == 0
+
+
+def test_repeated_words_in_any_division(monkeypatch):
+    # Made-up texts of few different words, so that windows overlap and repeat in every way.
+    monkeypatch.setattr(contamination, "PART_WORDS", 16)
+    rng = random.Random(5)
+    hits = 0
+    for _ in range(150):
+        common = [rng.choice("aabé") for _ in range(60)]
+
+        def text():
+            start = rng.randrange(50)
+            return " ".join(common[start:start + rng.randrange(30)] + [rng.choice("abc") for _ in range(rng.randrange(12))])
+
+        items = [(str(i), text()) for i in range(4)]
+        docs = {i: text() for i in range(5)}
+        want = [w[:3] for _, w in expected(docs, items)]
+        parts = tuple((i, p) for i, t in items for p in contamination.parts(t))
+        batches = [pa.array(list(docs.values())[:2]), pa.array(list(docs.values())[2:])]
+        for found in (contamination.scan(iter(batches), parts), contamination.scan_in_passes(iter(batches), [parts[:2], parts[2:]])):
+            assert [(h["n_words"], h["n_hit"], h["items"]) for b in found for h in b.to_pylist()] == want
+        hits += sum(bool(w[1]) for w in want)
+    assert hits > 100
+
+
+def test_large_benchmark_fits_a_worker(monkeypatch):
+    # Invented words; a tenth of a megabyte stands for a full block.
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(5000)]
+    block = tuple((str(i), " ".join(rng.choices(words, k=80))) for i in range(200))
+    tracemalloc.start()
+    known = contamination.Passages(block)
+    taken = tracemalloc.get_traced_memory()[0] + known.machine.get_stats()["total_size"]
+    tracemalloc.stop()
+    assert taken / sum(len(t) for _, t in block) * contamination.BLOCK_BYTES < 500e6
+
+    built = []
+    monkeypatch.setattr(contamination, "Passages", lambda b: built.append(b) or known)
+    batches = [pa.array([block[i][1]]) for i in range(5)]
+    list(contamination.scan_in_passes(iter(batches), [block[:100], block[100:]]))
+    assert built == [block[:100], block[100:]]
