@@ -4,8 +4,10 @@ A candidate for the entropy test is a run of at least ``MIN_CANDIDATE`` characte
 alphabet (hexadecimal, or letters, digits and ``+/_-``). A window slides over it; the counts of
 its characters are updated by the one that enters and the one that leaves, and so is the sum
 that gives the Shannon entropy. A candidate whose entropy reaches the alphabet's threshold in
-some window is reported whole, unless an allow-list pattern describes it (words joined by
-dashes, repeated characters, plain numbers, UUIDs). Known patterns are always reported.
+some window is reported whole, unless it is harmless: words and plain numbers joined by dashes or
+slashes, repeated characters, or a UUID. Letters that change case as often as random ones are no
+words; a random string in one case cannot be told from a long word and is left. Known patterns
+are always reported.
 
 Null and empty texts hold no secret. Offsets count characters; ends are exclusive.
 """
@@ -31,9 +33,12 @@ HEX_LENGTH, ASSIGN_LENGTH = 32, 8
 MIN_CANDIDATE, WINDOW = 20, 20
 #: Bits per character that a window must reach; 20 random characters have about 3.4 (hex) and 4.1.
 ENTROPY_BITS = {"entropy_hex": 3.0, "entropy_text": 3.7}
-#: Candidates that are no secrets: words joined by dashes or slashes, one character or pair repeated,
-#: numbers, and UUIDs.
-ALLOWED = re.compile(r"[A-Za-z]*(?:[-_/+][A-Za-z]*)*|(..?)\1+.?|[0-9_/+-]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Candidates that are no secrets: one character or pair repeated, and UUIDs.
+ALLOWED = re.compile(r"(..?)\1+.?|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+SEPARATORS = re.compile(r"[-_/+]+")
+#: Words written together, as in XMLHttpRequest. In names of three or more they have so many letters on
+#: average; random letters have about two.
+WORD, WORD_LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), 4
 SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "long").add("end", "long"))
 
 IN_CANDIDATE = np.zeros(256, dtype=bool)
@@ -60,6 +65,18 @@ def window_entropy(text: str, window: int = WINDOW) -> float:
     return best
 
 
+def is_worded(part: str) -> bool:
+    """Whether a part without separators is a plain number, a word, or a name made of words."""
+    if not part.isalpha():
+        return not part or part.isdigit()
+    n_words = len(WORD.findall(part))
+    return n_words <= 2 or len(part) >= WORD_LETTERS * n_words
+
+
+def is_harmless(run: str) -> bool:
+    return bool(ALLOWED.fullmatch(run)) or all(map(is_worded, SEPARATORS.split(run)))
+
+
 def long_runs(raw: bytes, least: int = MIN_CANDIDATE) -> list[tuple[int, int]]:
     """Byte ranges of runs of at least ``least`` candidate characters."""
     inside = IN_CANDIDATE[np.frombuffer(raw, dtype=np.uint8)]
@@ -84,7 +101,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         at = start if len(raw) == len(text) else len(raw[:start].decode())
         found += [("hex", at + m.start(), at + m.end()) for m in re.finditer(r"[0-9a-f]{%d,}" % HEX_LENGTH, run)]
         kind = "entropy_hex" if HEX_RUN.fullmatch(run) else "entropy_text"
-        if not ALLOWED.fullmatch(run) and window_entropy(run) >= ENTROPY_BITS[kind]:
+        if not is_harmless(run) and window_entropy(run) >= ENTROPY_BITS[kind]:
             found.append((kind, at, at + len(run)))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -58,6 +58,15 @@ def test_random_strings_are_found_and_allowed_ones_left():
         assert secrets.find_secrets(text) == []
 
 
+def test_letters_and_digits_alone_decide_nothing():
+    # Made-up keys without a digit, one of them at the end of a path, and harmless names and paths.
+    for text in ("kQzXvBnMwErTyUiOpAsD", "com/files/shared/among/all/readers/kQzXvBnMwErTyUiOpAsD"):
+        assert secrets.find_secrets(text) == [("entropy_text", 0, len(text))]
+    for text in ("com/en/articles/2024/how-to-bake-bread", "CompatibleCuratorCacheBridge", "getElementsByTagNameFromXMLDocument",
+                 "shop/buy-iPhone-covers_2025/black", "MAX_RETRY_COUNT_FOR_DOWNLOADS"):
+        assert secrets.find_secrets(text) == []
+
+
 def test_masking(spark):
     rows = spark.createDataFrame([("é token=abcdefgh1 x AKIAABCDEFGH1234",), ("plain",), (None,), ("",)], "text string")
     out = rows.select("text", secrets.secret_spans("text").alias("s")).select(secrets.mask_spans(F.col("text"), F.col("s")).alias("m"))
