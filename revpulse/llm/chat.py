@@ -2,7 +2,9 @@
 
 A table's layout is recognised by the fingerprint of its nested field paths: the paths that any
 known layout uses are sorted and hashed, and the hash selects a declared mapping to canonical
-turns (role and text). Other fields do not matter and may have any name.
+turns (role and text). Other fields do not matter and may have any name: if they belong to another
+layout, the first declared layout whose fields are all present holds. A text column ``system`` opens
+the conversations of any layout that have no system turn of their own.
 
 The template marks a turn as ``<|turn|>role``, a line end, the text and ``<|end|>``. Inside roles and
 texts every ``<`` is written ``<0`` and, in roles, every line end ``<1``, so no text can forge a mark and
@@ -59,17 +61,17 @@ def _messages(array: str, role: str, text: str, roles: dict[str, str] | None = N
 
 
 #: Field paths of each known layout, and its turns. Layouts with one row for each turn give None.
+#: Whole conversations come before single exchanges, and a layout before those with fewer of its fields.
 LAYOUTS: list[tuple[set[str], Callable[[], Column] | None]] = [
     ({"conv_id", "turn", "role", "text"}, None),
     ({"messages[].role", "messages[].content"}, lambda: _messages("messages", "role", "content")),
     ({"conversations[].from", "conversations[].value"},
      lambda: _messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
-    ({"instruction", "output"}, lambda: _joined(_given("instruction"), F.array(_turn("assistant", "output")))),
     ({"instruction", "input", "output"}, lambda: _joined(
         F.array(F.struct(F.lit("user").alias("role"), F.concat_ws("\n\n", F.col("instruction"), F.when(F.length("input") > 0, F.col("input"))).alias("text"))),
         F.array(_turn("assistant", "output")))),
+    ({"instruction", "output"}, lambda: _joined(_given("instruction"), F.array(_turn("assistant", "output")))),
     ({"prompt", "response"}, lambda: _joined(_given("prompt"), F.array(_turn("assistant", "response")))),
-    ({"system", "prompt", "response"}, lambda: _joined(_given("system", "system"), _given("prompt"), F.array(_turn("assistant", "response")))),
 ]
 MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS}
 KNOWN_PATHS = set().union(*(paths for paths, _ in LAYOUTS))
@@ -79,15 +81,23 @@ def turns_of(table: DataFrame, key: str = "conv_id") -> DataFrame:
     """(key, turns) for each conversation of a table in any known layout.
 
     Raises ``ValueError`` for a layout that no mapping fits."""
-    paths = field_paths(table.schema) & KNOWN_PATHS
+    given = field_paths(table.schema)
+    paths = given & KNOWN_PATHS
     found = fingerprint(paths if "turn" in paths else paths - {"conv_id", "role", "text"})
     if found not in MAPPINGS:
-        raise ValueError(f"no mapping for the fields {sorted(field_paths(table.schema))}")
-    turns = MAPPINGS[found]
+        found = next((fingerprint(layout) for layout, _ in LAYOUTS if layout <= paths), None)
+    if found is None:
+        raise ValueError(f"no mapping for the fields {sorted(given)}")
+    turns, has_system = MAPPINGS[found], ("system", "string") in table.dtypes
     if turns is not None:
-        return table.select(F.col(key), turns().alias("turns"))
-    rows = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    return table.groupBy(key).agg(F.transform(rows, lambda r: F.struct(r.role.alias("role"), r.text.alias("text"))).alias("turns"))
+        out = table.select(F.col(key), turns().alias("turns"), *(["system"] if has_system else []))
+    else:
+        rows = F.transform(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))), lambda r: F.struct(r.role.alias("role"), r.text.alias("text")))
+        out = table.groupBy(key).agg(rows.alias("turns"), *([F.max("system").alias("system")] if has_system else []))
+    if not has_system:
+        return out
+    own = F.coalesce(F.exists("turns", lambda t: t.role == "system"), F.lit(False))
+    return out.select(key, F.when(own, F.col("turns")).otherwise(_joined(_given("system", "system"), F.col("turns"))).alias("turns"))
 
 
 def escape(text: Column) -> Column:

@@ -28,6 +28,12 @@ def test_texts_come_back(spark):
     ("id int, instruction string, output string", (1, "a", "b"), [("user", "a"), ("assistant", "b")]),
     ("id int, instruction string, input string, output string", (1, "a", "c", "b"), [("user", "a\n\nc"), ("assistant", "b")]),
     ("id int, system string, prompt string, response string", (1, None, "a", "b"), [("user", "a"), ("assistant", "b")]),
+    # Fields of a second layout beside a whole one.
+    ("id int, prompt string, messages array<struct<role:string,content:string>>", (1, "a", [("user", "a"), ("assistant", "b")]), [("user", "a"), ("assistant", "b")]),
+    ("id int, prompt string, instruction string, input string, output string", (1, "p", "a", "c", "b"), [("user", "a\n\nc"), ("assistant", "b")]),
+    ("id int, system string, instruction string, output string", (1, "s", "a", "b"), [("system", "s"), ("user", "a"), ("assistant", "b")]),
+    ("id int, system string, messages array<struct<role:string,content:string>>", (1, "s", [("system", "t"), ("user", "a")]), [("system", "t"), ("user", "a")]),
+    ("id int, conv_id int, turn int, role string, text string, system string, prompt string", (1, 1, 0, "user", "a", "s", "a"), [("system", "s"), ("user", "a")]),
 ])
 def test_layouts(spark, schema, row, turns):
     got = chat.turns_of(spark.createDataFrame([row], schema), key="id").first()
