@@ -20,7 +20,8 @@ from pyspark.sql.types import DateType, LongType, MapType, StringType, StructFie
 
 from revpulse.functions.dates import resolve_range, with_days
 from revpulse.operators import funnel, leads as lead_ops, reps as rep_ops, stages
-from revpulse.plans.sinks import KeyViolationError, StagedFrame, key_violations, replace_days
+from revpulse.plans.first_touches import FirstTouches
+from revpulse.plans.sinks import KeyViolationError, key_violations, replace_days
 from revpulse.plans.tables import METRIC_TABLES, conform, path_exists
 from revpulse.sources.crm import Crm
 
@@ -52,6 +53,7 @@ BUILDERS = DAILY_TABLES | DECLARED_TABLES
 
 BACKFILLS = "backfills"
 RUN_LOG = "run_log"
+FIRST_TOUCHES = "first_touches"
 RUN_LOG_SCHEMA = StructType([
     StructField("metric_date", DateType(), False),
     StructField("rows_written", MapType(StringType(), LongType()), True),
@@ -76,52 +78,57 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def _log_rows(spark: SparkSession, written: dict[str, dict], days: Sequence[dt.date], finished: dt.datetime,
-              run_id: str) -> DataFrame:
-    """One run-log row per day: rows each table now holds that day (0 allowed)."""
-    rows = [(d, {t: int(counts.get(d, 0)) for t, counts in written.items()}, finished, run_id) for d in days]
+def _log_rows(spark: SparkSession, written: dict[str, dict], finished: dt.datetime, run_id: str) -> DataFrame:
+    """One run-log row per day: rows each refreshed table now holds that day (0 allowed)."""
+    days = sorted(set().union(*written.values()))
+    rows = [(d, {t: int(counts[d]) for t, counts in written.items() if d in counts}, finished, run_id) for d in days]
     return spark.createDataFrame(rows, RUN_LOG_SCHEMA)
 
 
-def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[str] = tuple(DAILY_TABLES),
-                 run_id: str | None = None, parallel_tables: int = 4) -> DataFrame:
-    """Recompute ``tables`` for ``days``, replace those days, then append the run log.
+def refresh_tables(crm: Crm, root: str, days_of: dict[str, Sequence[dt.date]], run_id: str | None = None,
+                   parallel_tables: int = 4) -> DataFrame:
+    """Recompute each table of ``days_of`` for its days, replace those days, then append the run log.
 
-    Each table is computed once for the span of the days (one plan, one scan per source)
-    and only the listed days are written. The tables are independent, so up to
-    ``parallel_tables`` of them are submitted as concurrent Spark jobs; the run log is
-    appended only after every table has been written. Returns the log rows appended.
+    A table is computed once for the span of its days (one plan, one scan per source) and only
+    the listed days are written. The tables are independent, so up to ``parallel_tables`` of
+    them are submitted as concurrent Spark jobs; the run log, one row per day with the rows of
+    the tables refreshed for it, is appended only after every table has been written. Returns
+    the log rows appended.
     """
     spark = crm.spark
-    days = sorted(set(days))
-    if not days:
+    days_of = {t: sorted(set(days)) for t, days in days_of.items() if days}
+    if not days_of:
         return spark.createDataFrame([], RUN_LOG_SCHEMA).drop("run_id")
-    s, e = days[0], days[-1]
-    if {"rep_efficiency_daily", "rep_daily_metrics"} & set(tables):
+    if {"rep_efficiency_daily", "rep_daily_metrics"} & set(days_of):
         check_rep_keys(crm.reps)
-    wanted = F.col("metric_date").isin(days) if len(days) != (e - s).days + 1 else F.lit(True)
-    shared = {"exec_funnel_daily", "lead_stage_snapshot_daily"} & set(tables)
-    # First touch needs the whole activity history; compute it once for every table using it.
-    touches = StagedFrame(lead_ops.first_touch_times(crm.activities), "first-touch") if shared else None
+    shared = {"exec_funnel_daily", "lead_stage_snapshot_daily"} & set(days_of)
+    # First touch depends on the whole activity history; it is kept between refreshes.
+    touches = FirstTouches(spark, table_path(root, FIRST_TOUCHES)).up_to_date(crm.activities) if shared else None
+
     def write_table(t: str) -> dict:
-        build = BUILDERS[t]
-        frame = build(crm, s, e, touches.df) if t in shared else build(crm, s, e)
-        return replace_days(conform(frame.where(wanted), t), table_path(root, t), days, METRIC_TABLES[t].keys,
+        build, days = BUILDERS[t], days_of[t]
+        s, e = days[0], days[-1]
+        frame = build(crm, s, e, touches) if t in shared else build(crm, s, e)
+        if len(days) != (e - s).days + 1:
+            frame = frame.where(F.col("metric_date").isin(days))
+        return replace_days(conform(frame, t), table_path(root, t), days, METRIC_TABLES[t].keys,
                             METRIC_TABLES[t].audit_column)
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-            futures = {t: pool.submit(write_table, t) for t in tables}
-            written = {t: futures[t].result() for t in tables}
-    finally:
-        if touches is not None:
-            touches.close()
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        futures = {t: pool.submit(write_table, t) for t in days_of}
+        written = {t: futures[t].result() for t in days_of}
     run_id = run_id or uuid.uuid4().hex
     finished = dt.datetime.now(dt.timezone.utc)
-    _log_rows(spark, written, days, finished, run_id).write.mode("append").parquet(table_path(root, RUN_LOG))
+    _log_rows(spark, written, finished, run_id).write.mode("append").parquet(table_path(root, RUN_LOG))
     return (spark.read.parquet(table_path(root, RUN_LOG)).where(F.col("run_id") == run_id).drop("run_id"))
 
 
+def refresh_days(crm: Crm, root: str, days: Sequence[dt.date], tables: Sequence[str] = tuple(DAILY_TABLES),
+                 run_id: str | None = None, parallel_tables: int = 4) -> DataFrame:
+    """``refresh_tables`` with the same days for every table."""
+    return refresh_tables(crm, root, {t: days for t in tables}, run_id, parallel_tables)
+
+
 def start_backfill(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> str:
     """Record a backfill's range before its first write; returns the id that its log rows carry."""
     run_id = uuid.uuid4().hex

@@ -111,10 +111,12 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], keys: Sequen
     Rows dated outside ``days`` are refused. Days of ``days`` that get no rows are emptied.
     Returns the number of rows each replaced day now holds (0 for emptied days). Set ``keep_copy``
     when rows of ``df`` exist only in the days it replaces: a write that stops part way can then
-    be completed by ``finish_interrupted_writes``.
+    be completed by ``finish_interrupted_writes``. Writes that stopped earlier are finished first,
+    so that none of them is repeated over these rows later.
     """
     spark = df.sparkSession
     days = set(days)
+    finish_interrupted_writes(spark, path)
     stage = StagedFrame(df, "replace")
     try:
         staged = stage.df
@@ -139,13 +141,15 @@ PENDING, FINISHED = "_pending-", "_FINISHED"
 def finish_interrupted_writes(spark: SparkSession, path: str, partition_col: str = DATE_COL) -> None:
     """Complete keyed writes that stopped after their merged rows were stored in the table's
     folder: an interrupted overwrite may have removed partitions that only this copy holds.
-    The copy is marked as finished and stays, since another run made it."""
+    Every write to the table calls this before it starts, so a copy never holds rows older than
+    the partitions that it replaces. A copy is marked as finished and stays, since another run
+    made it."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     table = hadoop.Path(path)
     fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(table):
         return
-    for status in fs.listStatus(table):
+    for status in sorted(fs.listStatus(table), key=lambda status: status.getModificationTime()):
         copy = status.getPath()
         if (copy.getName().startswith(PENDING) and fs.exists(hadoop.Path(copy, "_SUCCESS"))
                 and not fs.exists(hadoop.Path(copy, FINISHED))):
@@ -171,9 +175,9 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], audit_column: str = "u
     The merged rows are stored beside the partitions before any partition is replaced, and
     go only when all are. A write that stops in between is finished by the next one."""
     spark = df.sparkSession
+    finish_interrupted_writes(spark, path, partition_col)
     stage = StagedFrame(df.withColumn(audit_column, F.current_timestamp()), "upsert")
     try:
-        finish_interrupted_writes(spark, path, partition_col)
         new = stage.df
         require_valid_keys(new, keys, path)
         present = {r[0] for r in new.select(partition_col).distinct().collect()}
