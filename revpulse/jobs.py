@@ -13,11 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revpulse.operators import approx, funnel, leads as lead_ops, reps as rep_ops, stages
+from revpulse.operators import alerts, approx, channels, deals, funnel, leads as lead_ops, reps as rep_ops, stages
 from revpulse.plans import refresh, sinks
 from revpulse.plans.tables import METRIC_TABLES, conform, create_if_absent, read_metric_table
 from revpulse.session import scratch_path
-from revpulse.sources import quality
+from revpulse.sources import quality, versions
 from revpulse.sources.crm import Crm, load_crm
 
 WINDOW_START = dt.date(2025, 1, 1)
@@ -187,6 +187,32 @@ def stage_transition_matrix(spark, root, start=WINDOW_START, end=WINDOW_END) ->
     return stages.stage_transition_matrix(_crm(spark, root).stage_history, start, end)
 
 
+# ---- deals and channels --------------------------------------------------------------------
+
+def opportunity_flow_by_owner(spark, root, out: str | None = None, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Write, per day and owner, the deals created, won and lost that day and those still open; return the rows."""
+    out = out or scratch_path(spark, "flow")
+    table = "opportunity_flow_by_owner"
+    refresh.backfill_date_range(_crm(spark, root), out, start, end, [table])
+    return read_metric_table(spark, table, refresh.table_path(out, table)).select(*METRIC_TABLES[table].schema.names)
+
+
+def quarter_deal_outcomes(spark, root, first_quarter=dt.date(2025, 4, 1), last_quarter=dt.date(2026, 4, 1)) -> DataFrame:
+    """Deals open at each quarter's start and due in it: how many and how much were won, lost, slipped or left overdue."""
+    return deals.quarter_deal_outcomes(_crm(spark, root).opportunity_versions, first_quarter, last_quarter)
+
+
+def channel_revenue_credit(spark, root) -> DataFrame:
+    """Won revenue split over the marketing interactions before each deal closed, per channel."""
+    c = _crm(spark, root)
+    return channels.channel_revenue_credit(c.opportunities, c.interactions)
+
+
+def funnel_day_alerts(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Funnel measures at less than half or more than twice their usual level for the weekday."""
+    return alerts.funnel_day_alerts(exec_funnel_daily(spark, root, start, end))
+
+
 # ---- approximate views --------------------------------------------------------------------
 
 def approx_engaged_leads_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
@@ -323,6 +349,12 @@ def quarantined_export_records(spark, root, out: str | None = None) -> DataFrame
     return spark.read.parquet(f"{out}/quarantine.parquet").select("record_id", "object_type", "reason")
 
 
+def lead_version_history(spark, root) -> DataFrame:
+    """Every known version of each lead, from the mirror and the export lines, with its validity period."""
+    c = _crm(spark, root)
+    return versions.lead_version_history(c.leads, c.export_records)
+
+
 def ingest_crm_exports(spark, root, out: str | None = None) -> DataFrame:
     """Merge the export lines into copies of leads, opportunities and activities under
     ``out`` (the sources stay as they are) and return one action row per winning id."""

@@ -69,22 +69,26 @@ def affected_days(before: Crm, after: Crm, changed: dict[str, DataFrame], touche
     def days(rows: DataFrame, column: str) -> DataFrame:
         return rows.select(F.to_date(column).alias("day"))
 
-    created, acted, closed = days(leads, "created_at"), days(activities, "activity_ts"), days(opportunities, "close_date")
-    closed = closed.unionByName(days(both("opportunities", lead_ids), "close_date"))
-    # A lead that comes or goes is counted on, or missing from, the day of its first touch.
-    touched = days(touches.join(lead_ids, "lead_id", "left_semi"), "first_touch_at")
-    funnel = [created, closed, touched, days(moved, "old"), days(moved, "first_touch_at"), days(both("leads", moved), "created_at")]
-    parts = {
-        "exec_funnel_daily": funnel,
-        "rep_efficiency_daily": [created, acted, closed],
-        "rep_daily_activity": [acted],
-        "rep_daily_opportunities": [closed],
-        "daily_lead_funnel": [closed],
+    by_cause = {
+        "created": days(leads, "created_at"),
+        "acted": days(activities, "activity_ts"),
+        "closed": days(opportunities, "close_date").unionByName(days(both("opportunities", lead_ids), "close_date")),
+        # A lead that comes or goes is counted on, or missing from, the day of its first touch.
+        "touched": days(touches.join(lead_ids, "lead_id", "left_semi"), "first_touch_at")
+        .unionByName(days(moved, "old")).unionByName(days(moved, "first_touch_at")),
+        "awaited": days(both("leads", moved), "created_at"),
     }
-    named = [part.distinct().select(F.lit(table).alias("name"), "day") for table, frames in parts.items() for part in frames]
-    # At most one row per table and day of the range comes to the driver.
-    found = (reduce(DataFrame.unionByName, named).where(F.col("day").between(F.lit(start), F.lit(end))).distinct().collect())
-    out = {table: sorted(r.day for r in found if r.name == table) for table in DAILY_TABLES}
+    named = [rows.select(F.lit(cause).alias("cause"), "day") for cause, rows in by_cause.items()]
+    # At most one row per cause and day of the range comes to the driver.
+    found = reduce(DataFrame.unionByName, named).where(F.col("day").between(F.lit(start), F.lit(end))).distinct().collect()
+    causes = {
+        "exec_funnel_daily": ("created", "closed", "touched", "awaited"),
+        "rep_efficiency_daily": ("created", "acted", "closed"),
+        "rep_daily_activity": ("acted",),
+        "rep_daily_opportunities": ("closed",),
+        "daily_lead_funnel": ("closed",),
+    }
+    out = {table: sorted({r.day for r in found if r.cause in causes.get(table, ())}) for table in DAILY_TABLES}
     every = days_between(start, end)
     if not leads.isEmpty():
         out.update(dict.fromkeys(("lead_stage_snapshot_daily", "daily_lead_funnel", "lead_status_snapshot"), every))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType, TimestampType
 
 from revpulse.functions.dates import resolve_range, with_days
-from revpulse.operators import funnel, leads as lead_ops, reps as rep_ops, stages
+from revpulse.operators import deals, funnel, leads as lead_ops, reps as rep_ops, stages
 from revpulse.plans.first_touches import FirstTouches
 from revpulse.plans.sinks import KeyViolationError, key_violations, replace_days
 from revpulse.plans.tables import METRIC_TABLES, conform, path_exists
@@ -49,7 +49,11 @@ DECLARED_TABLES: dict[str, Builder] = {
     "rep_daily_metrics": lambda c, s, e: rep_ops.rep_daily_metrics(c.activities, c.opportunities, c.leads, c.reps, s, e),
     "funnel_stage_metrics": lambda c, s, e: stages.funnel_stage_metrics(c.stage_history, s, e),
 }
-BUILDERS = DAILY_TABLES | DECLARED_TABLES
+# Tables with a job of their own.
+OTHER_TABLES: dict[str, Builder] = {
+    "opportunity_flow_by_owner": lambda c, s, e: deals.opportunity_flow_by_owner(c.opportunity_versions, c.reps, s, e),
+}
+BUILDERS = DAILY_TABLES | DECLARED_TABLES | OTHER_TABLES
 
 BACKFILLS = "backfills"
 RUN_LOG = "run_log"

@@ -75,8 +75,13 @@ METRIC_TABLES: dict[str, MetricTable] = {t.name: t for t in (
     MetricTable("funnel_stage_metrics", (
         ("metric_date", _D), ("stage_name", _S), ("leads_in_stage", _I), ("moved_forward", _I),
         ("moved_backward", _I), ("exited_stage", _I)), ("metric_date", "stage_name"), "created_at"),
+    MetricTable("opportunity_flow_by_owner", (
+        ("metric_date", _D), ("rep_id", _L), ("opps_created", _I), ("pipeline_created", _dec(18, 2)), ("opps_won", _I),
+        ("revenue_won", _dec(18, 2)), ("opps_lost", _I), ("open_opps", _I), ("open_pipeline", _dec(18, 2))),
+        ("metric_date", "rep_id")),
 )}
 
+
 def conform(df: DataFrame, table: str | MetricTable) -> DataFrame:
     """Give rows the declared columns of a metric table: declared order and types, defaults
     for absent columns (0 for counts and money, NULL for ratios and text); extra columns

@@ -26,6 +26,8 @@ _DDL = {
     "interactions": "interaction_id BIGINT, lead_id BIGINT, interaction_ts TIMESTAMP_NTZ, channel STRING",
     "stage_history": "change_id BIGINT, lead_id BIGINT, changed_at TIMESTAMP_NTZ, stage_name STRING",
     "crm_export_records": "record_id BIGINT, object_type STRING, exported_at TIMESTAMP_NTZ, payload STRING",
+    "opportunity_versions": ("version_id BIGINT, opp_id BIGINT, saved_at TIMESTAMP_NTZ, rep_id BIGINT, stage_name STRING, "
+                             "amount DECIMAL(14,2), close_date DATE"),
     "refresh_runs": ("run_id BIGINT, metric_date DATE, table_name STRING, started_at TIMESTAMP, "
                      "finished_at TIMESTAMP, status STRING, message STRING"),
 }
@@ -56,6 +58,7 @@ SOURCE_KEYS = {
     "interactions": "interaction_id",
     "stage_history": "change_id",
     "crm_export_records": "record_id",
+    "opportunity_versions": "version_id",
     "refresh_runs": "run_id",
 }
 
@@ -122,6 +125,10 @@ class Crm:
     def export_records(self) -> DataFrame:
         return self.table("crm_export_records")
 
+    @property
+    def opportunity_versions(self) -> DataFrame:
+        return self.table("opportunity_versions")
+
     @property
     def refresh_runs(self) -> DataFrame:
         return self.table("refresh_runs")

@@ -36,11 +36,11 @@ def _line(i, kind, **fields):
 
 
 CHANGES = [
-    [_line(1, "Lead", Id=101, OwnerId=2)],  # a new owner takes over the lead's opportunities
-    [_line(2, "Lead", Id=104, CreatedDate="2025-03-09T10:00:00Z"), _line(3, "Lead", Id=105, IsDeleted=True)],
+    [_line(1, "Lead", Id=101, OwnerId=2),  # a new owner takes over the lead's opportunities
+     _line(2, "Lead", Id=104, CreatedDate="2025-03-09T10:00:00Z"), _line(3, "Lead", Id=105, IsDeleted=True)],
     [_line(4, "Lead", Id=999, OwnerId=4, CreatedDate="2025-03-11T10:00:00Z", LeadSource="Fair")],  # had activity before
-    [_line(5, "Task", Id=1, ActivityDate="2025-03-13T06:00:00Z")],  # the lead's first touch moves
-    [_line(6, "Task", Id=5, IsDeleted=True), _line(7, "Task", Id=50, WhoId=103, OwnerId=3, ActivityDate="2025-03-08T06:00:00Z", Type="call")],
+    [_line(5, "Task", Id=1, ActivityDate="2025-03-13T06:00:00Z"),  # the lead's first touch moves
+     _line(6, "Task", Id=5, IsDeleted=True), _line(7, "Task", Id=50, WhoId=103, OwnerId=3, ActivityDate="2025-03-08T06:00:00Z", Type="call")],
     [_line(8, "Opportunity", Id=201, CloseDate="2025-03-12"), _line(9, "Opportunity", Id=209, LeadId=102, Amount=5, CloseDate="2025-03-08")],
     [_line(10, "Lead", Id=102, Company="New name"), _line(11, "Task", Id="x")],  # changes no metric
 ]

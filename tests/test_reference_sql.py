@@ -12,10 +12,12 @@ from revpulse import jobs
 from revpulse.reference import available
 
 TABLES = ["reps", "accounts", "leads", "activities", "opportunities", "interactions", "stage_history",
-          "crm_export_records", "refresh_runs"]
+          "crm_export_records", "refresh_runs", "opportunity_versions"]
 
 
 def _norm(v):
+    if isinstance(v, float):
+        return float(f"{v:.10g}")  # sums of doubles depend on their order
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, dict):
