@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm import byte_pairs, chat, contamination, near_duplicates, quality, repeated_passages, secrets, similar_vectors, toxicity, warc
+from revpulse.llm import (byte_pairs, chat, contamination, filter_audit, near_duplicates, pieces, quality, repeated_passages, secrets, similar_vectors,
+                          token_links, toxicity, warc)
 from revpulse.llm.staging import Workspace
 
 
@@ -25,6 +26,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Per conversation, its turns and learnt text as digests, read back from the formatted text."""
     out, turns = F.col("formatted"), F.col("turns")
@@ -124,3 +130,27 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how much of it repeats a passage found elsewhere, and a digest of the rest."""
     return repeated_passages.without_repeats(_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audited_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five corpus filters remove per source, in every order, alone and after the others."""
+    return filter_audit.filter_interactions(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def piece_digests(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Per document, the number and digest of its SentencePiece ids, the bytes of the text that its
+    pieces cover, and the digest of the text that they decode to."""
+    path = model_path or default_piece_model()
+    encoded = _table(spark, root, "documents").select("doc_id", pieces.encode_column(spark, F.col("text"), path).alias("found"))
+    decoded = encoded.select("doc_id", "found.ids", F.try_element_at("found.ends", F.lit(-1)).alias("covered")).withColumn(
+        "decoded", pieces.decode_column(spark, F.col("ids"), path))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+                          F.coalesce("covered", F.lit(0)).cast("long").alias("covered_bytes"))
+
+
+def linked_tokens(spark: SparkSession, root: str, byte_pair_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """Per document, how its byte-level BPE tokens and its SentencePiece tokens match, and how usual
+    their links are in the whole corpus."""
+    return token_links.token_links(_table(spark, root, "documents"), byte_pair_path or default_tokenizer(), piece_path or default_piece_model())[1]
