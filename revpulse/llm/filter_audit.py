@@ -19,70 +19,115 @@ Null texts are empty; empty texts fail A and not B. Rows that repeat a doc_id co
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revpulse.llm.shards import bounded_slices, one_row, with_found
+from revpulse.llm.shards import bounded_slices, one_row
 from revpulse.llm.staging import Workspace
 
 FILTERS = "ABCDE"
-LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS, SYMBOLS = 50, 65, 5, "[#$%&*|]"
-#: Bytes of text in one shard.
-SHARD_BYTES = 4_000_000
-MATRIX = "starts array<int>, terms array<{}>, counts array<int>"
+LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS, SYMBOLS = 50, 65, 5, b"#$%&*|"
+#: Bytes of text in one shard. The larger it is, the fewer shards repeat a word.
+SHARD_BYTES = 16_000_000
+DOCUMENT = pa.struct([("doc_id", pa.int64()), ("source", pa.string()), ("shouts", pa.bool_()), ("symbols", pa.bool_()), ("digest", pa.binary())])
+DOCUMENT_TYPE = "struct<doc_id:bigint,source:string,shouts:boolean,symbols:boolean,digest:binary>"
+MATRIX = f"documents array<{DOCUMENT_TYPE}>, starts array<int>, terms array<{{}}>, counts array<int>"
+
+
+def marks(raw: bytes) -> tuple[bool, bool, bytes]:
+    """Whether filters C and D reject a text, and its digest. Bytes tell, as no part of a longer
+    character looks like a capital or symbol."""
+    of = np.bincount(np.frombuffer(raw, dtype=np.uint8), minlength=256)
+    characters = len(raw) - of[0x80:0xC0].sum()
+    return 100 * of[ord("A"):ord("Z") + 1].sum() > MOST_CAPITALS * characters, of[list(SYMBOLS)].any(), hashlib.sha256(raw).digest()
+
+
+class Shard:
+    """A CSR matrix that grows by documents, over words numbered as they appear."""
+
+    def __init__(self):
+        self.numbers: dict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.documents, self.starts, self.terms, self.counts, self.size = [], [0], [], [], 0
+
+    def add(self, part: pa.RecordBatch) -> None:
+        known = []
+        for text in part["text"]:
+            raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+            words = raw.split()
+            terms, counts = np.unique(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)), return_counts=True)
+            self.terms.append(terms)
+            self.counts.append(counts.astype(np.int32))
+            self.starts.append(self.starts[-1] + len(terms))
+            self.size += len(raw)
+            known.append(marks(raw))
+        self.documents.append(pa.StructArray.from_arrays([part["doc_id"], part["source"], *map(pa.array, zip(*known))], fields=list(DOCUMENT)))
+
+    def row(self) -> pa.RecordBatch:
+        return one_row({"documents": pa.concat_arrays(self.documents), "starts": pa.array(self.starts, pa.int32()), "terms": pa.array(np.concatenate(self.terms)),
+                        "counts": pa.array(np.concatenate(self.counts)), "words": pa.array(list(self.numbers), pa.binary())})
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One CSR shard for each bounded slice of documents, with its words in order of their numbers."""
+    """The documents of a task as CSR shards, with each shard's words in order of their numbers."""
+    shard = Shard()
     for batch in batches:
-        for part in bounded_slices(batch, "text", SHARD_BYTES):
-            numbers: dict[bytes, int] = defaultdict()
-            numbers.default_factory = numbers.__len__
-            starts, terms, counts = [0], [], []
-            for text in part["text"]:
-                words = text.as_buffer().to_pybytes().split() if text.is_valid else []
-                used, n = np.unique(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), return_counts=True)
-                terms.append(used)
-                counts.append(n.astype(np.int32))
-                starts.append(starts[-1] + len(used))
-            yield one_row({"documents": part["document"], "starts": pa.array(starts, pa.int32()), "terms": pa.array(np.concatenate(terms)),
-                           "counts": pa.array(np.concatenate(counts)), "words": pa.array(list(numbers), pa.binary())})
+        for part in bounded_slices(batch, "text", SHARD_BYTES // 4):
+            if shard.size > SHARD_BYTES * 3 // 4:
+                yield shard.row()
+                shard = Shard()
+            shard.add(part)
+    if shard.documents:
+        yield shard.row()
+
+
+def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A corpus-wide number for each word; all shards' entries of a word arrive one after another."""
+    number, last = TaskContext.get().partitionId() << 33, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        words = batch["word"]
+        new = pc.not_equal(words, pa.concat_arrays([pa.array([last], pa.binary()), words[:-1]])).fill_null(True)
+        numbers = number + np.cumsum(new.to_numpy(zero_copy_only=False))
+        number, last = int(numbers[-1]), words[-1].as_py()
+        yield pa.RecordBatch.from_arrays([batch["shard"], batch["slot"], pa.array(numbers)], ["shard", "slot", "number"])
 
 
 def number_globally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards with the corpus-wide number of each word in place of their own."""
     for batch in batches:
-        terms = []
-        for own, found in zip(batch["terms"], batch["found"]):
+        for i, (own, found) in enumerate(zip(batch["terms"], batch["found"])):
             own = own.values.to_numpy()
             if found.is_valid:
-                slot, number = (found.values.field(i).to_numpy() for i in (0, 1))
+                slot, number = (found.values.field(k).to_numpy() for k in (0, 1))
                 numbers = np.zeros(len(slot), dtype=np.int64)
                 numbers[slot] = number
                 own = numbers[own]
-            terms.append(own.astype(np.int64))
-        offsets = np.cumsum([0, *map(len, terms)])
-        column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(terms) if terms else [], pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch["documents"], batch["starts"], column, batch["counts"]], ["documents", "starts", "terms", "counts"])
+            row = {c: batch[c][i].values for c in ("documents", "starts", "counts")} | {"terms": pa.array(own.astype(np.int64))}
+            yield one_row({c: row[c] for c in ("documents", "starts", "terms", "counts")})
 
 
 def document_terms(documents: DataFrame, work: Workspace) -> DataFrame:
-    """The document-term matrix of ``documents`` (columns ``document``, any struct, and ``text``) in
-    CSR shards: row i of a shard belongs to ``documents[i]`` and has the entries from ``starts[i]``
-    up to ``starts[i + 1]`` of ``terms`` (word numbers) and ``counts``."""
-    kept = documents.schema["document"].dataType.simpleString()
-    shards = documents.select("document", "text").mapInArrow(count_words, f"documents array<{kept}>, {MATRIX.format('int')}, words array<binary>")
+    """The document-term matrix of ``documents`` (doc_id, source, text) in CSR shards: row i of a
+    shard belongs to ``documents[i]`` and has the entries from ``starts[i]`` up to ``starts[i + 1]``
+    of ``terms`` (word numbers) and ``counts``."""
+    shards = documents.select("doc_id", "source", "text").mapInArrow(count_words, MATRIX.format("int") + ", words array<binary>")
     shards = work.stage(shards.withColumn("shard", F.monotonically_increasing_id()))
     entries = shards.select("shard", F.posexplode("words").alias("slot", "word"))
-    dictionary = work.stage(entries.select("word").distinct().withColumn("number", F.monotonically_increasing_id()))
-    return with_found(shards.drop("words"), entries, dictionary, ["word"], ["number"]).select(
-        "documents", "starts", "terms", "counts", "found").mapInArrow(number_globally, f"documents array<{kept}>, {MATRIX.format('bigint')}")
+    numbered = entries.repartition("word").sortWithinPartitions("word").mapInArrow(number_words, "shard long, slot int, number long")
+    found = numbered.groupBy("shard").agg(F.collect_list(F.struct("slot", "number")).alias("found"))
+    return shards.drop("words").join(found, "shard", "left").select("documents", "starts", "terms", "counts", "found").mapInArrow(
+        number_globally, MATRIX.format("bigint"))
 
 
 def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +144,9 @@ def failed_filters(documents: DataFrame) -> DataFrame:
     """(doc_id, source, failed) for each row of ``documents``: ``failed`` has bit i set if the
     document fails the filter with letter i of ``FILTERS``."""
     work = Workspace(documents.sparkSession, "audit")
-    text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    known = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"),
-                     (100 * capitals > MOST_CAPITALS * F.length(text)).alias("shouts"), text.rlike(SYMBOLS).alias("symbols"),
-                     F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"))
-    matrix = document_terms(documents.select(known.alias("document"), "text"), work)
-    kept = matrix.schema["documents"].dataType.elementType.simpleString()
-    rows = work.stage(matrix.mapInArrow(sum_rows, f"document {kept}, n_words long, n_distinct long").select("document.*", "n_words", "n_distinct"))
+    known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"), "text")
+    rows = work.stage(document_terms(known, work).mapInArrow(sum_rows, f"document {DOCUMENT_TYPE}, n_words long, n_distinct long")
+                      .select("document.*", "n_words", "n_distinct"))
     # The first of equal texts is looked up by digest and id, so many copies are not one key.
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     failures = [F.col("n_words") < LEAST_WORDS, 100 * F.col("n_distinct") < LEAST_DISTINCT * F.col("n_words"),

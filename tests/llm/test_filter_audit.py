@@ -30,7 +30,7 @@ def test_whole_tables(spark, data_dir, folder):
     assert got == by_sql(documents, labels)
 
 
-def test_odd_rows_in_many_shards(spark, monkeypatch):
+def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(60))
     # Made-up texts: limits met exactly, words that only some white space divides, copies, nulls.
     texts = [None, "", " \t", long, long, long + "\u0085x y", " ".join(["a", "b"] * 30), "AB" + "c" * 38, "ABC" + "c" * 37, "$", long + " |", "É" * 60,
@@ -45,8 +45,8 @@ def test_odd_rows_in_many_shards(spark, monkeypatch):
 
 def test_matrix_numbers_words_across_shards(spark):
     texts = {1: "b a b", 2: None, 3: "c b", 4: "a"}
-    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
-    matrix = filter_audit.document_terms(documents.selectExpr("struct(doc_id) AS document", "text"), Workspace(spark, "test-matrix")).collect()
+    documents = spark.createDataFrame([(i, t, "") for i, t in texts.items()], "doc_id long, text string, source string").repartition(3)
+    matrix = filter_audit.document_terms(documents, Workspace(spark, "test-matrix")).collect()
     entries = {}
     for shard in matrix:
         for i, document in enumerate(shard.documents):
