@@ -1,8 +1,9 @@
 """How corpus filters interact: what each removes, alone and after the others, in every order.
 
-Words are counted in a sparse document-term matrix. Each shard of documents is stored in
-compressed sparse rows (CSR) over its own word numbers; one dictionary of the whole corpus then
-gives every word its global number. Row sums are a text's words, nonzero entries its distinct ones.
+Words are counted in a sparse document-term matrix. One dictionary numbers the words of the whole
+corpus: by their hashes, with numbers of their own for words whose hashes clash. Shards of documents
+are stored in compressed sparse rows (CSR) over these numbers. Row sums are a text's words, nonzero
+entries its distinct ones.
 
 Five filters are judged once per document and become one bit each:
 
@@ -20,14 +21,13 @@ Null texts are empty; empty texts fail A and not B. Rows that repeat a doc_id co
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +36,11 @@ from revpulse.llm.staging import Workspace
 
 FILTERS = "ABCDE"
 LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS, SYMBOLS = 50, 65, 5, b"#$%&*|"
-#: Bytes of text in one shard. The larger it is, the fewer shards repeat a word.
-SHARD_BYTES = 16_000_000
+#: Bytes of text in one shard, and words that a worker remembers before it starts afresh.
+SHARD_BYTES, REMEMBERED_WORDS = 4_000_000, 500_000
 DOCUMENT = pa.struct([("doc_id", pa.int64()), ("source", pa.string()), ("shouts", pa.bool_()), ("symbols", pa.bool_()), ("digest", pa.binary())])
 DOCUMENT_TYPE = "struct<doc_id:bigint,source:string,shouts:boolean,symbols:boolean,digest:binary>"
-MATRIX = f"documents array<{DOCUMENT_TYPE}>, starts array<int>, terms array<{{}}>, counts array<int>"
+MATRIX = f"documents array<{DOCUMENT_TYPE}>, starts array<int>, terms array<bigint>, counts array<int>"
 
 
 def marks(raw: bytes) -> tuple[bool, bool, bytes]:
@@ -51,83 +51,80 @@ def marks(raw: bytes) -> tuple[bool, bool, bytes]:
     return 100 * of[ord("A"):ord("Z") + 1].sum() > MOST_CAPITALS * characters, of[list(SYMBOLS)].any(), hashlib.sha256(raw).digest()
 
 
-class Shard:
-    """A CSR matrix that grows by documents, over words numbered as they appear."""
+def word_number(word: bytes) -> int:
+    """A word's number unless the dictionary says otherwise: 63 bits of its hash."""
+    return xxhash.xxh3_64_intdigest(word) >> 1
 
-    def __init__(self):
-        self.numbers: dict[bytes, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.documents, self.starts, self.terms, self.counts, self.size = [], [0], [], [], 0
 
-    def add(self, part: pa.RecordBatch) -> None:
-        known = []
-        for text in part["text"]:
-            raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-            words = raw.split()
-            terms, counts = np.unique(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)), return_counts=True)
-            self.terms.append(terms)
-            self.counts.append(counts.astype(np.int32))
-            self.starts.append(self.starts[-1] + len(terms))
-            self.size += len(raw)
-            known.append(marks(raw))
-        self.documents.append(pa.StructArray.from_arrays([part["doc_id"], part["source"], *map(pa.array, zip(*known))], fields=list(DOCUMENT)))
+class Numbers(dict):
+    """Numbers of the words seen so far, starting from those that the dictionary lists."""
 
-    def row(self) -> pa.RecordBatch:
-        return one_row({"documents": pa.concat_arrays(self.documents), "starts": pa.array(self.starts, pa.int32()), "terms": pa.array(np.concatenate(self.terms)),
-                        "counts": pa.array(np.concatenate(self.counts)), "words": pa.array(list(self.numbers), pa.binary())})
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = word_number(word)
+        return number
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of a task as CSR shards, with each shard's words in order of their numbers."""
-    shard = Shard()
+def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of a task, each once as long as it is remembered."""
+    def rows(numbers: Numbers) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(numbers.values()), pa.int64()), pa.array(list(numbers), pa.binary())], ["number", "word"])
+
+    numbers = Numbers()
     for batch in batches:
-        for part in bounded_slices(batch, "text", SHARD_BYTES // 4):
-            if shard.size > SHARD_BYTES * 3 // 4:
-                yield shard.row()
-                shard = Shard()
-            shard.add(part)
-    if shard.documents:
-        yield shard.row()
-
-
-def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A corpus-wide number for each word; all shards' entries of a word arrive one after another."""
-    number, last = TaskContext.get().partitionId() << 33, None
+        for text in batch["text"]:
+            for word in set(text.as_buffer().to_pybytes().split() if text.is_valid else ()):
+                numbers[word]
+            if len(numbers) > REMEMBERED_WORDS:
+                yield rows(numbers)
+                numbers = Numbers()
+    yield rows(numbers)
+
+
+def clashing_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words that share a number with another one; rows arrive in order of number and word."""
+    last = pa.RecordBatch.from_pydict({"number": pa.array([], pa.int64()), "word": pa.array([], pa.binary())})
     for batch in batches:
-        if not len(batch):
-            continue
-        words = batch["word"]
-        new = pc.not_equal(words, pa.concat_arrays([pa.array([last], pa.binary()), words[:-1]])).fill_null(True)
-        numbers = number + np.cumsum(new.to_numpy(zero_copy_only=False))
-        number, last = int(numbers[-1]), words[-1].as_py()
-        yield pa.RecordBatch.from_arrays([batch["shard"], batch["slot"], pa.array(numbers)], ["shard", "slot", "number"])
+        rows = pa.Table.from_batches([last, batch.select(["number", "word"])]).combine_chunks()
+        same = pc.and_(pc.equal(rows["number"][1:], rows["number"][:-1]), pc.not_equal(rows["word"][1:], rows["word"][:-1])).to_numpy()
+        yield from rows.select(["word"]).take(np.union1d(np.flatnonzero(same), np.flatnonzero(same) + 1)).to_batches()
+        last = rows[-1:].combine_chunks().to_batches()[0] if len(rows) else last
+
+
+def listed_numbers(documents: DataFrame) -> dict[bytes, int]:
+    """The part of the corpus's dictionary that hashes don't give: words whose hashes clash get
+    negative numbers. Of ten thousand million words, some five do."""
+    words = documents.select("text").mapInArrow(distinct_words, "number long, word binary")
+    clashing = words.repartition("number").sortWithinPartitions("number", "word").mapInArrow(clashing_words, "word binary").distinct()
+    return {bytes(word): -1 - i for i, word in enumerate(sorted(r.word for r in clashing.collect()))}
 
 
-def number_globally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards with the corpus-wide number of each word in place of their own."""
+def count_words(batches: Iterator[pa.RecordBatch], listed: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """A CSR shard for each bounded slice of documents."""
+    numbers = Numbers(listed)
     for batch in batches:
-        for i, (own, found) in enumerate(zip(batch["terms"], batch["found"])):
-            own = own.values.to_numpy()
-            if found.is_valid:
-                slot, number = (found.values.field(k).to_numpy() for k in (0, 1))
-                numbers = np.zeros(len(slot), dtype=np.int64)
-                numbers[slot] = number
-                own = numbers[own]
-            row = {c: batch[c][i].values for c in ("documents", "starts", "counts")} | {"terms": pa.array(own.astype(np.int64))}
-            yield one_row({c: row[c] for c in ("documents", "starts", "terms", "counts")})
-
-
-def document_terms(documents: DataFrame, work: Workspace) -> DataFrame:
+        for part in bounded_slices(batch, "text", SHARD_BYTES):
+            starts, terms, counts, known = [0], [], [], []
+            for text in part["text"]:
+                raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+                words = raw.split()
+                used, n = np.unique(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), return_counts=True)
+                terms.append(used)
+                counts.append(n.astype(np.int32))
+                starts.append(starts[-1] + len(used))
+                known.append(marks(raw))
+            if len(numbers) > REMEMBERED_WORDS + len(listed):
+                numbers = Numbers(listed)
+            documents = pa.StructArray.from_arrays([part["doc_id"], part["source"], *map(pa.array, zip(*known))], fields=list(DOCUMENT))
+            yield one_row({"documents": documents, "starts": pa.array(starts, pa.int32()), "terms": pa.array(np.concatenate(terms)),
+                           "counts": pa.array(np.concatenate(counts))})
+
+
+def document_terms(documents: DataFrame) -> DataFrame:
     """The document-term matrix of ``documents`` (doc_id, source, text) in CSR shards: row i of a
     shard belongs to ``documents[i]`` and has the entries from ``starts[i]`` up to ``starts[i + 1]``
     of ``terms`` (word numbers) and ``counts``."""
-    shards = documents.select("doc_id", "source", "text").mapInArrow(count_words, MATRIX.format("int") + ", words array<binary>")
-    shards = work.stage(shards.withColumn("shard", F.monotonically_increasing_id()))
-    entries = shards.select("shard", F.posexplode("words").alias("slot", "word"))
-    numbered = entries.repartition("word").sortWithinPartitions("word").mapInArrow(number_words, "shard long, slot int, number long")
-    found = numbered.groupBy("shard").agg(F.collect_list(F.struct("slot", "number")).alias("found"))
-    return shards.drop("words").join(found, "shard", "left").select("documents", "starts", "terms", "counts", "found").mapInArrow(
-        number_globally, MATRIX.format("bigint"))
+    listed = documents.sparkSession.sparkContext.broadcast(listed_numbers(documents))
+    return documents.select("doc_id", "source", "text").mapInArrow(lambda batches: count_words(batches, listed.value), MATRIX)
 
 
 def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +142,7 @@ def failed_filters(documents: DataFrame) -> DataFrame:
     document fails the filter with letter i of ``FILTERS``."""
     work = Workspace(documents.sparkSession, "audit")
     known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"), "text")
-    rows = work.stage(document_terms(known, work).mapInArrow(sum_rows, f"document {DOCUMENT_TYPE}, n_words long, n_distinct long")
+    rows = work.stage(document_terms(known).mapInArrow(sum_rows, f"document {DOCUMENT_TYPE}, n_words long, n_distinct long")
                       .select("document.*", "n_words", "n_distinct"))
     # The first of equal texts is looked up by digest and id, so many copies are not one key.
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))

@@ -9,7 +9,6 @@ import duckdb
 import pytest
 
 from revpulse.llm import filter_audit, jobs
-from revpulse.llm.staging import Workspace
 
 SQL = resources.files("revpulse.llm").joinpath("filter_interactions.sql").read_text()
 COLUMNS = ["part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
@@ -43,15 +42,25 @@ def test_odd_rows(spark):
     assert filter_audit.filter_interactions(documents.limit(0), labels).count() == 0
 
 
-def test_matrix_numbers_words_across_shards(spark):
+@pytest.mark.parametrize("weak", [False, True])
+def test_words_have_one_number_each(spark, monkeypatch, weak):
     texts = {1: "b a b", 2: None, 3: "c b", 4: "a"}
-    documents = spark.createDataFrame([(i, t, "") for i, t in texts.items()], "doc_id long, text string, source string").repartition(3)
-    matrix = filter_audit.document_terms(documents, Workspace(spark, "test-matrix")).collect()
+    if weak:
+        batches = [filter_audit.pa.RecordBatch.from_pydict({"text": list(texts.values())})]
+        monkeypatch.setattr(filter_audit, "word_number", len)
+        (words,) = filter_audit.distinct_words(batches)
+        clashing = [w for b in filter_audit.clashing_words([words.sort_by([("number", "ascending"), ("word", "ascending")])]) for w in b["word"].to_pylist()]
+        assert clashing == [b"a", b"b", b"c"]
+        rows = filter_audit.pa.RecordBatch.from_pydict({"doc_id": list(texts), "source": [""] * 4, "text": list(texts.values())})
+        matrix = [s for b in filter_audit.count_words([rows], {w: -1 - i for i, w in enumerate(clashing)}) for s in b.to_pylist()]
+    else:
+        documents = spark.createDataFrame([(i, t, "") for i, t in texts.items()], "doc_id long, text string, source string").repartition(3)
+        matrix = [r.asDict(True) for r in filter_audit.document_terms(documents).collect()]
     entries = {}
     for shard in matrix:
-        for i, document in enumerate(shard.documents):
-            row = slice(shard.starts[i], shard.starts[i + 1])
-            entries[document.doc_id] = dict(zip(shard.terms[row], shard.counts[row]))
+        for i, document in enumerate(shard["documents"]):
+            row = slice(shard["starts"][i], shard["starts"][i + 1])
+            entries[document["doc_id"]] = dict(zip(shard["terms"][row], shard["counts"][row]))
     (a,), counts = entries[4], {i: sorted(row.values()) for i, row in entries.items()}
     assert counts == {1: [1, 2], 2: [], 3: [1, 1], 4: [1]}
     assert entries[1][a] == 1 and a not in entries[3] and len(set(entries[1]) & set(entries[3])) == 1
