@@ -66,7 +66,6 @@ class Pieces:
         self.replaced = prefixes(spec.precompiled_charsmap)
         self.longest = max(map(len, self.replaced), default=0)
         self.begins = re.compile("[" + "".join(map(re.escape, sorted({p[0] for p in self.replaced}))) + "]") if self.replaced else None
-        self.library = SentencePieceProcessor(model_proto=model)
         self.piece_bytes = [bytes([int(p.piece[3:5], 16)]) if p.type == piece.BYTE else p.piece.encode() for p in proto.pieces]
         self.lengths = np.array([len(b) for b in self.piece_bytes], dtype=np.int64)
         spec.Clear()
@@ -113,6 +112,12 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@lru_cache(maxsize=1)
+def library(model: bytes) -> SentencePieceProcessor:
+    """The model as the library reads it, which is all that decoding needs."""
+    return SentencePieceProcessor(model_proto=model)
+
+
 def read_model(path: str) -> bytes:
     """The model file, read on the driver: a vocabulary of less than a MB."""
     with open(path, "rb") as file:
@@ -148,7 +153,7 @@ def decode_column(spark: SparkSession, ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = pieces(model.value).library
+        decoder = library(model.value)
         for rows in batches:
             yield pa.array([decoder.decode(row.as_py()) if row.is_valid else "" for row in rows], pa.string())
 

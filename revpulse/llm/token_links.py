@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from revpulse.llm.byte_pairs import WORDS, Vocabulary, read_definition
-from revpulse.llm.pieces import SPACE, Pieces, lists, read_model
+from revpulse.llm.pieces import SPACE, Pieces, library, lists, read_model
 from revpulse.llm.shards import bounded_slices, one_row, with_found
 from revpulse.llm.staging import Workspace
 
@@ -52,7 +52,7 @@ class Tokenizers:
         special = {int(np.frombuffer(i, "<u4")[0]) for i in words.special.values()}
         self.a = tiktoken.Encoding("a", pat_str=WORDS, special_tokens={}, mergeable_ranks={b: i for i, b in enumerate(words.token_bytes) if i not in special})
         known = Pieces(model)
-        self.b = known.library
+        self.b = library(model)
         self.bytes_of = [words.token_bytes, [b.replace(SPACE, b" ") for b in known.piece_bytes]]
         self.lengths = [pa.array([len(b) for b in of], pa.int64()) for of in self.bytes_of]
         # Each id as text, followed by a comma or, at the end of its part of a group, by another sign.
