@@ -17,28 +17,31 @@ from revpulse.llm.staging import Workspace
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely bad than good, by their text and their source."""
-    scored = quality.with_quality(docs, spark.read.parquet(f"{root}/labels.parquet"), F.col("source"), F.col("lang"))
-    return scored.where(F.col("quality_of_document.posterior") >= quality.KEEP_AT).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    scored = quality.with_quality(rows, spark.read.parquet(f"{root}/labels.parquet"), F.col("source"), F.col("lang"))
+    return scored.where(F.col("quality_of_document.posterior") >= quality.KEEP_AT).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop every near-copy but the one with the smallest id."""
     copies = near_duplicates.near_duplicates(docs.select("doc_id", "text")).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which a twentieth or more lies in passages of the benchmark."""
     hits = contamination.contamination(F.col("text"), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.select("*", hits.alias("benchmark_hits")).where(~contamination.is_contaminated(F.col("benchmark_hits"))).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), hits.alias("hits"))
+    return found.where(~contamination.is_contaminated(F.col("hits"))).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace credentials in texts by a mask; the documents stay, with their new lengths."""
-    found = docs.select("*", secrets.secret_spans("text").alias("secret_spans"))
-    masked = found.withColumn("text", secrets.mask_spans(F.col("text"), F.col("secret_spans")))
-    length = F.when(F.size("secret_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), secrets.secret_spans("text").alias("spans"))
+    text = secrets.mask_spans(F.col("row.text"), F.col("spans"))
+    length = F.when(F.size("spans") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    new = {"text": text, "n_chars": length}
+    return found.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from revpulse.llm.staging import Workspace
 
-#: Labelled documents that the classifier is fitted on at most, chosen by hash, and the longest.
+#: Labelled documents that the classifier is fitted on at most, chosen by hash, and the characters read of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 5000, 20_000
 #: Documents with a smaller posterior are rejected.
 KEEP_AT = 0.5
@@ -48,13 +48,22 @@ def statistics(text: str) -> np.ndarray:
     return np.concatenate([np.sqrt(shares), [len(set(words)) / n**0.9, again, np.log1p(len(raw) / n), np.log1p(len(raw))]])
 
 
+def passages(documents: DataFrame, chosen: DataFrame, characters: int) -> DataFrame:
+    """``chosen``, a bounded number of rows with distinct ids, each with the text of its document; of
+    a text longer than ``characters``, a passage at a place given by the id. Documents that repeat an
+    id give one text."""
+    room = F.greatest(F.length("text") - characters, F.lit(0)) + 1
+    passage = F.substring("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(characters))
+    one = documents.select("doc_id", passage.alias("text")).join(F.broadcast(chosen), "doc_id")
+    return one.groupBy(*chosen.columns).agg(F.min("text").alias("text"))
+
+
 def fit_evidence(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Centre, scale and weights of the statistics, and the log odds of good among the labels.
     Without labels of both kinds every document's evidence is 0."""
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    chosen = known.join(documents.where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS).select("doc_id"), "doc_id").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    rows = passages(documents, chosen, SAMPLE_CHARS).collect()
     good = np.array([r.quality for r in rows], dtype=float)
     width = len(STATISTICS)
     if len(set(good.tolist())) < 2:
@@ -111,14 +120,15 @@ def path_shares(evidence: DataFrame, base: float) -> DataFrame:
 
 
 def with_quality(documents: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
-    """The documents, all columns kept, with a struct ``quality_of_document``: the document's own
+    """The documents, all columns kept, with a struct ``quality_of_document``, which replaces a column
+    of that name: the document's own
     ``evidence``, its path's ``share`` of good documents and the ``posterior`` chance."""
     spark = documents.sparkSession
     model = fit_evidence(documents, labels)
     score = evidence_scorer(spark.sparkContext.broadcast(model))
     name = {"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))}
     shares = path_shares(documents.select(*[c.alias(n) for n, c in name.items()], score("text").alias("evidence")), model[3])
-    keyed = documents.select(F.struct("*").alias("document"), *[c.alias(n) for n, c in name.items()], score("text").alias("evidence"))
+    keyed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "quality_of_document"]).alias("document"), *[c.alias(n) for n, c in name.items()], score("text").alias("evidence"))
     odds = F.col("evidence") + F.log(F.col("share") / (1 - F.col("share")))
     return keyed.join(shares, ["host", "path"]).select(
         "document.*", F.struct("evidence", "share", (1 / (1 + F.exp(-odds))).alias("posterior")).alias("quality_of_document"))

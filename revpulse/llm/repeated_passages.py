@@ -12,7 +12,8 @@ blind trie, which stores only where suffixes part, orders groups that agree for
 order, the suffixes that share at least d bytes stand together; among them, the longest common
 text before the anchor tells which strings are repeated.
 
-Equal pieces are sorted once. Null texts are empty; texts shorter than ``LENGTH`` stay whole.
+Equal pieces are sorted once. Null texts are empty; texts shorter than ``LENGTH`` stay whole. Rows
+that share a doc_id must have equal texts, since passages are found by id.
 """
 
 from __future__ import annotations

@@ -95,10 +95,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LENGTH]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    raw = text.encode()
+    raw, done, at = text.encode(), 0, 0
     for start, end in long_runs(raw):
         run = raw[start:end].decode()
-        at = start if len(raw) == len(text) else len(raw[:start].decode())
+        at += len(raw[done:start].decode())  # characters before the run
+        done = start
         found += [("hex", at + m.start(), at + m.end()) for m in re.finditer(r"[0-9a-f]{%d,}" % HEX_LENGTH, run)]
         kind = "entropy_hex" if HEX_RUN.fullmatch(run) else "entropy_text"
         if not is_harmless(run) and window_entropy(run) >= ENTROPY_BITS[kind]:

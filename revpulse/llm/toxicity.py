@@ -20,10 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revpulse.llm.quality import passages
+
 BUCKETS, DIMENSIONS = 1 << 17, 4
 NGRAMS = (3, 4, 5)
 PASSAGE_WORDS = 3
-#: Labelled documents of each class that are learnt from at most, and the longest of them.
+#: Labelled documents of each class that are learnt from at most, and the characters read of each.
 SAMPLE_PER_CLASS, SAMPLE_CHARS = 2000, 10_000
 #: Words in fewer sample documents are passed over in training: they would be learnt by heart.
 LEAST_DOCUMENTS = 4
@@ -174,11 +176,12 @@ def calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[list[str], np.ndarray]:
     """Texts and labels of at most ``per_class`` documents for either value of ``toxic``. The ids
-    are chosen by hash before any text is read."""
-    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").join(
-        documents.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id"), "doc_id")
+    are chosen by hash before any text is read. Of a longer text, a passage at a place given by its
+    id is taken. Repeated rows give one text; a document is toxic if any of its labels says so."""
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(
+        documents.where("text != ''").select("doc_id"), "doc_id", "left_semi")
     chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").collect()
+    rows = passages(documents, chosen[0].unionByName(chosen[1]), SAMPLE_CHARS).collect()
     rows.sort(key=lambda r: r.doc_id)
     return [r.text for r in rows], np.array([r.toxic for r in rows], dtype=int)
 

@@ -134,17 +134,24 @@ def members(file, start: int, end: int) -> Iterator[bytes]:
 
 
 def parse(raw: bytes) -> tuple:
-    """The columns of ``RECORD`` from one record."""
+    """The columns of ``RECORD`` from one record of any type. The payload of an HTTP message is its
+    body, that of other records their whole block. A revisit has none; its size is what the message
+    states. A SHA-1 digest, where there is one, must fit the payload."""
     head, _, rest = raw.partition(b"\r\n\r\n")
-    fields = {k.lower(): v for k, v in (line.split(": ", 1) for line in head.decode().split("\r\n")[1:])}
-    http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
-    kind, digest, size = fields["warc-type"], fields.get("warc-payload-digest", "").removeprefix("sha1:"), len(payload)
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    kind, payload, http = fields["warc-type"], rest[:int(fields["content-length"])], b""
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    size, digest = len(payload), fields.get("warc-payload-digest")
     if kind == "revisit":
         sizes = re.search(rb"(?im)^content-length: *(\d+)", http)
         size, payload = int(sizes[1]) if sizes else None, None
-    elif digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
-        raise ValueError(f"payload of {fields['warc-record-id']} does not match its digest")
-    return fields["warc-record-id"], kind, fields.get("warc-target-uri"), fields.get("warc-refers-to"), size, digest, payload
+    elif kind in ("response", "resource") and digest and digest.startswith("sha1:") and not re.search(rb"(?im)^transfer-encoding:", http):
+        if digest.removeprefix("sha1:").upper() != base64.b32encode(hashlib.sha1(payload).digest()).decode():
+            raise ValueError(f"payload of {fields.get('warc-record-id')} does not match its digest")
+    return (fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), fields.get("warc-refers-to"), size,
+            digest and digest.removeprefix("sha1:"), payload)
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:

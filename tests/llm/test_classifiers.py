@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import functions as F
 
 from revpulse.llm import jobs, quality, toxicity
@@ -54,3 +56,25 @@ def test_toxicity_table(spark, sample_dir):
     rows = jobs.document_toxicity(spark, sample_dir).collect()
     assert len(rows) == 1000 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in rows)
     assert 0.2 < sum(r.held_out for r in rows) / len(rows) < 0.5
+
+
+def test_samples_are_bounded_and_take_long_texts(spark):
+    documents = spark.createDataFrame([(1, "a" * 50_000)] * 300 + [(i, f"text {i}") for i in range(2, 40)] + [(90, None), (91, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 1)] * 300 + [(i, i % 2, i % 2) for i in range(2, 92)], "doc_id long, quality int, toxic int")
+    texts, toxic = toxicity.labelled_sample(documents, labels, per_class=10)
+    assert len(texts) == len(set(texts)) == 20 and toxic.sum() == 10
+    texts, toxic = toxicity.labelled_sample(documents, labels)
+    assert len(texts) == 39 and "a" * toxicity.SAMPLE_CHARS in texts
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    scores = []
+    for kept in ("toxic", "1 - toxic"):
+        root = tmp_path / kept.replace(" ", "")
+        spark.read.parquet(f"{sample_dir}/documents.parquet").write.parquet(f"{root}/documents.parquet")
+        held_out = "crc32(cast(doc_id as string)) % 3 = 1"
+        spark.read.parquet(f"{sample_dir}/labels.parquet").selectExpr("doc_id", "quality", f"cast(if({held_out}, {kept}, toxic) as int) AS toxic").write.parquet(f"{root}/labels.parquet")
+        rows = jobs.document_toxicity(spark, str(root)).collect()
+        assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in rows)
+        scores.append({r.doc_id: r.score for r in rows})
+    assert scores[0] == scores[1]

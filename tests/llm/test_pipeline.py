@@ -32,3 +32,13 @@ def test_run_and_empty_corpus(spark, sample_dir):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, sample_dir)
     assert empty.count() == 0
+
+
+def test_columns_of_any_name_are_kept(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where("doc_id % 7 = 0")
+    names = ["quality_of_document", "hits", "spans", "row", "host", "a.b"]
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        clashing = docs.select("*", *[docs.doc_id.alias(n) for n in names])
+        out = stage(spark, clashing, sample_dir)
+        assert out.columns == clashing.columns
+        assert all(r[n] == r.doc_id for r in out.collect() for n in names)

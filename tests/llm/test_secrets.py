@@ -71,3 +71,10 @@ def test_masking(spark):
     rows = spark.createDataFrame([("é token=abcdefgh1 x AKIAABCDEFGH1234",), ("plain",), (None,), ("",)], "text string")
     out = rows.select("text", secrets.secret_spans("text").alias("s")).select(secrets.mask_spans(F.col("text"), F.col("s")).alias("m"))
     assert [r.m for r in out.collect()] == ["é [secret] x [secret]", "plain", None, ""]
+
+
+def test_offsets_in_a_long_text_count_characters():
+    key = "kQ7zXvB2nMwE9rTyU4iO"  # made up for the test
+    text = f"é {key} 한 " * 20_000
+    spans = [s for s in secrets.find_secrets(text) if s[0] == "entropy_text"]
+    assert len(spans) == 20_000 and all(text[a:b] == key for _, a, b in spans)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 from revpulse.llm import warc
@@ -37,3 +38,24 @@ def test_no_pages(spark):
     work = Workspace(spark, "test")
     files = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{work.path}/warc", work)
     assert warc.read_archives(files).count() == 0
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    """Made-up records of the usual types, some without a digest or a space after the colon."""
+    def member(kind, block, *head):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}-{len(block)}>", *head, f"Content-Length:{len(block)}", "", ""]
+        return gzip.compress("\r\n".join(lines).encode() + block + b"\r\n\r\n")
+
+    digest = "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"<p>").digest()).decode()
+    http, body = "Content-Type: application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\n"
+    records = [member("warcinfo", b"software: made up\r\n", "Content-Type: application/warc-fields"), member("request", b"GET / HTTP/1.1\r\n\r\n", http),
+               member("response", body + b"<p>", http, digest), member("response", body + b"<p>x", http), member("revisit", body, http, digest),
+               member("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\n<p>\r\n0\r\n\r\n", http, digest), member("metadata", b"", "WARC-Date:x")]
+    path = tmp_path / "other.warc.gz"
+    path.write_bytes(b"".join(records * 3))
+    want = sorted([("warcinfo", 19, b"software: made up\r\n"), ("request", 0, b""), ("response", 3, b"<p>"), ("response", 4, b"<p>x"), ("revisit", 3, None),
+                   ("response", 13, b"3\r\n<p>\r\n0\r\n\r\n"), ("metadata", 0, b"")] * 3, key=str)
+    files = spark.createDataFrame([(str(path), path.stat().st_size)], "path string, bytes long")
+    for size in (50, 700, 1 << 20):
+        got = [(r.record_type, r.payload_bytes, r.payload and bytes(r.payload) if r.payload is not None else None) for r in warc.read_archives(files, size).collect()]
+        assert sorted(got, key=str) == want
