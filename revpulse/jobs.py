@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revpulse.operators import alerts, approx, channels, deals, funnel, leads as lead_ops, reps as rep_ops, stages
+from revpulse.operators import alerts, approx, channels, deals, forecast, funnel, leads as lead_ops, reps as rep_ops, stages
 from revpulse.plans import refresh, sinks
 from revpulse.plans.tables import METRIC_TABLES, conform, create_if_absent, read_metric_table
 from revpulse.session import scratch_path
@@ -213,6 +213,11 @@ def funnel_day_alerts(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFr
     return alerts.funnel_day_alerts(exec_funnel_daily(spark, root, start, end))
 
 
+def daily_revenue_forecast(spark, root, start=WINDOW_START, end=WINDOW_END, days: int = 30) -> DataFrame:
+    """Opportunities closing and revenue won on each of the days after the window, with the error to expect."""
+    return forecast.weekday_forecast(exec_funnel_daily(spark, root, start, end), end + dt.timedelta(days=1), days)
+
+
 # ---- approximate views --------------------------------------------------------------------
 
 def approx_engaged_leads_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
