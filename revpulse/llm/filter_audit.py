@@ -92,7 +92,7 @@ def clashing_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def listed_numbers(documents: DataFrame) -> dict[bytes, int]:
     """The part of the corpus's dictionary that hashes don't give: words whose hashes clash get
-    negative numbers. Of ten thousand million words, some five do."""
+    negative numbers. Of ten thousand million words, some ten do."""
     words = documents.select("text").mapInArrow(distinct_words, "number long, word binary")
     clashing = words.repartition("number").sortWithinPartitions("number", "word").mapInArrow(clashing_words, "word binary").distinct()
     return {bytes(word): -1 - i for i, word in enumerate(sorted(r.word for r in clashing.collect()))}
