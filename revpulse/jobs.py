@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revpulse.operators import alerts, approx, channels, deals, forecast, funnel, leads as lead_ops, reps as rep_ops, stages
+from revpulse.operators import alerts, approx, channels, deals, forecast, funnel, leads as lead_ops, propensity, reps as rep_ops, stages
 from revpulse.plans import refresh, sinks
 from revpulse.plans.tables import METRIC_TABLES, conform, create_if_absent, read_metric_table
 from revpulse.session import scratch_path
@@ -218,6 +218,12 @@ def daily_revenue_forecast(spark, root, start=WINDOW_START, end=WINDOW_END, days
     return forecast.weekday_forecast(exec_funnel_daily(spark, root, start, end), end + dt.timedelta(days=1), days)
 
 
+def lead_conversion_propensity(spark, root, as_of=WINDOW_END, horizon: int = 90) -> DataFrame:
+    """Open leads with their likelihood of an opportunity in the days after ``as_of``."""
+    c = _crm(spark, root)
+    return propensity.lead_conversion_propensity(c.leads, c.activities, c.interactions, c.opportunities, c.opportunity_versions, as_of, horizon)
+
+
 # ---- approximate views --------------------------------------------------------------------
 
 def approx_engaged_leads_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
