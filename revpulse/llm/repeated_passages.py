@@ -12,6 +12,10 @@ blind trie, which stores only where suffixes part, orders groups that agree for
 order, the suffixes that share at least d bytes stand together; among them, the longest common
 text before the anchor tells which strings are repeated.
 
+Where very many different pieces share an anchor, as around a common line, they are first split
+by their strings' distance from it and dealt by all that such strings share, until no group is
+large.
+
 Equal pieces are sorted once. Null texts are empty; texts shorter than ``LENGTH`` stay whole. Rows
 that share a doc_id must have equal texts, since passages are found by id.
 """
@@ -20,6 +24,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +39,9 @@ from revpulse.llm.staging import Workspace
 LENGTH, ANCHOR_BYTES = 400, 100
 #: Bytes that multikey quicksort looks at before blind tries take over, and bytes in one word.
 SHALLOW_BYTES, WORD_BYTES = 32, 8
-PIECE = "doc_id long, anchor long, digest binary, first long, above int, piece binary"
+#: Distinct pieces that may share an anchor before they are dealt anew, and into how many parts at most.
+CROWD, PARTS = 1000, 7
+PIECE = "anchor long, first long, above int, copies long, digest binary, piece binary"
 
 
 def anchors(raw: bytes) -> tuple[np.ndarray, ...]:
@@ -168,29 +176,48 @@ def repeated_starts(pieces: list[tuple[bytes, int, int]]) -> list[list[tuple[int
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of the given anchors of each text. A task sends a piece's bytes once."""
+    """Pieces of the given anchors of each text."""
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for doc, text, found in zip(batch["doc_id"].to_pylist(), batch["text"], batch["anchors"].to_pylist()):
+                raw = text.as_py().encode()
+                for a in found:
+                    yield doc, a["anchor"], a["first"], a["at"] - a["first"], 1, raw[a["first"]:a["last"] + LENGTH]
+    return piece_batches(rows(), pa.int64())
+
+
+def split_pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Smaller pieces, with the strings whose start lies ``width`` neighbouring distances before the
+    anchor. All that these strings surely share is the new anchor, so equal strings stay together."""
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                piece, above = row["piece"], row["above"]
+                nearest = above - (len(piece) - LENGTH)
+                for near in range(nearest // width * width, above + 1, width):
+                    far = min(near + width - 1, LENGTH - ANCHOR_BYTES)
+                    shared = near.to_bytes(2) + piece[above - near:above + LENGTH - far]
+                    anchor = int.from_bytes(hashlib.blake2b(shared, digest_size=8).digest(), signed=True)
+                    first, last = above - min(far, above), above - max(near, nearest)
+                    yield row["digest"], anchor, first, above - first, row["copies"], piece[first:last + LENGTH]
+    return piece_batches(rows(), pa.binary())
+
+
+def piece_batches(rows: Iterator[tuple], owner: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Batches of (owner, anchor, first, above, copies, piece) rows. A task sends a piece's bytes once."""
+    schema = pa.schema([("owner", owner), ("anchor", pa.int64()), ("first", pa.int64()), ("above", pa.int32()), ("copies", pa.int64()),
+                        ("digest", pa.binary()), ("piece", pa.binary())])
     sent: set[bytes] = set()
-    for batch in batches:
-        rows: list[tuple] = []
-        for doc, text, found in zip(batch["doc_id"].to_pylist(), batch["text"], batch["anchors"].to_pylist()):
-            raw = text.as_py().encode()
-            for a in found:
-                piece, above = raw[a["first"]:a["last"] + LENGTH], a["at"] - a["first"]
-                digest = hashlib.blake2b(piece + above.to_bytes(4), digest_size=16).digest()
-                rows.append((doc, a["anchor"], digest, a["first"], above, None if digest in sent else piece))
-                sent.add(digest)
-            if len(sent) > 1_000_000:
-                sent.clear()
-            if len(rows) > 20_000:
-                yield piece_batch(rows)
-                rows = []
-        yield piece_batch(rows)
-
-
-def piece_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.binary()]
-    columns = list(zip(*rows)) or [()] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "anchor", "digest", "first", "above", "piece"])
+    while some := list(islice(rows, 20_000)):
+        *columns, pieces = zip(*some)
+        digests = [hashlib.blake2b(piece + above.to_bytes(4), digest_size=16).digest() for piece, above in zip(pieces, columns[3])]
+        new = []
+        for digest, piece in zip(digests, pieces):
+            new.append(None if digest in sent else piece)
+            sent.add(digest)
+        if len(sent) > 1_000_000:
+            sent.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip((*columns, digests, new), schema)], schema=schema)
 
 
 def sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,6 +272,30 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "anchor", "at", "first", "last"])
 
 
+def repeated_ranges(work: Workspace, pieces: DataFrame, width: int = LENGTH - ANCHOR_BYTES + 1) -> DataFrame:
+    """For each distinct piece: the ranges (``low`` to ``high``) at which repeated strings start.
+    The strings of a piece start at up to ``width`` distances from its anchor."""
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.groupBy("anchor", "digest").agg(F.first("above").alias("above"), F.first("piece", True).alias("piece"), F.sum("copies").alias("copies"))
+
+    def ranges(some: DataFrame) -> DataFrame:
+        return work.stage(distinct(some).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_pieces, "digest binary, low long, high long"))
+
+    if width == 1:  # an anchor now stands for one string
+        return ranges(pieces)
+    many = F.count(F.lit(1)) > CROWD
+    often = pieces.groupBy("anchor").agg(many.alias("many")).where("many").select("anchor")
+    crowded = work.stage(pieces.select("anchor", "digest").join(often, "anchor", "left_semi").distinct()
+                         .groupBy("anchor").agg(many.alias("many")).where("many").select("anchor"))
+    if crowded.isEmpty():
+        return ranges(pieces)
+    finer = -(-width // PARTS)
+    split = work.stage(distinct(pieces.join(crowded, "anchor", "left_semi")).mapInArrow(partial(split_pieces, width=finer), f"owner binary, {PIECE}"))
+    found = split.select("owner", "digest", "first").join(repeated_ranges(work, split, finer), "digest").select(
+        F.col("owner").alias("digest"), (F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))
+    return ranges(pieces.join(crowded, "anchor", "left_anti")).unionByName(found)
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """For each (doc_id, text) row: the bytes and spans removed, and ``kept``, the bytes that stay
     (a cut may fall within a character)."""
@@ -253,11 +304,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     found = work.stage(texts.mapInArrow(find_anchors, "doc_id long, anchor long, at long, first long, last long"))
     twice = work.stage(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     wanted = found.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "first", "last")).alias("anchors"))
-    pieces = work.stage(texts.join(wanted.hint("merge"), "doc_id").mapInArrow(cut_pieces, PIECE))
+    pieces = work.stage(texts.join(wanted.hint("merge"), "doc_id").mapInArrow(cut_pieces, f"owner long, {PIECE}"))
     work.drop(found)
-    distinct = pieces.groupBy("anchor", "digest").agg(F.first("above").alias("above"), F.first("piece", True).alias("piece"), F.count(F.lit(1)).alias("copies"))
-    ranges = work.stage(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_pieces, "digest binary, low long, high long"))
-    starts = pieces.select("doc_id", "digest", "first").join(ranges, "digest").groupBy("doc_id").agg(F.collect_set(
+    ranges = repeated_ranges(work, pieces)
+    starts = pieces.select(F.col("owner").alias("doc_id"), "digest", "first").join(ranges, "digest").groupBy("doc_id").agg(F.collect_set(
         F.struct((F.col("first") + F.col("low")).alias("from"), (F.col("first") + F.col("high")).alias("upto"))).alias("starts"))
     cut = without("text", "starts")
     return texts.join(starts.hint("merge"), "doc_id", "left").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut.alias("c")).select(

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,13 +39,15 @@ def test_small_table(spark, texts):
     assert any(removed for _, removed, _, _ in check(spark, chosen).values())
 
 
-def test_made_up_passages(spark):
+@pytest.mark.parametrize("crowd", [1, 6, 1000])
+def test_made_up_passages(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     # Made-up texts: passages near the limit in differing surroundings, periodic texts, a passage
     # twice in one text, exact copies, and empty ones.
     rng = random.Random(5)
     def noise(n):
         return "".join(rng.choice("abé ") for _ in range(n))
-    passages = [noise(n) for n in (330, 345, 360, 500, 900)]
+    passages = [noise(n) for n in (330, 345, 360, 500, 900, 395)]
     texts = {d: noise(rng.randrange(60)) + rng.choice(passages) + noise(rng.randrange(500)) for d in range(80)}
     texts |= {100: passages[3] + "x" + passages[3], 101: "=" * 700, 102: "=" * 399, 103: "Der " * 300, 104: "Der " * 120, 105: None, 106: "", 107: texts[1],
               108: passages[4][:450] + "q" + passages[4][451:]}
