@@ -283,10 +283,7 @@ def repeated_ranges(work: Workspace, pieces: DataFrame, width: int = LENGTH - AN
 
     if width == 1:  # an anchor now stands for one string
         return ranges(pieces)
-    many = F.count(F.lit(1)) > CROWD
-    often = pieces.groupBy("anchor").agg(many.alias("many")).where("many").select("anchor")
-    crowded = work.stage(pieces.select("anchor", "digest").join(often, "anchor", "left_semi").distinct()
-                         .groupBy("anchor").agg(many.alias("many")).where("many").select("anchor"))
+    crowded = work.stage(pieces.select("anchor", "digest").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("anchor"))
     if crowded.isEmpty():
         return ranges(pieces)
     finer = -(-width // PARTS)
