@@ -13,11 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revpulse.operators import alerts, approx, channels, deals, forecast, funnel, leads as lead_ops, propensity, reps as rep_ops, stages
-from revpulse.plans import refresh, sinks
+from revpulse.operators import (accounts, alerts, approx, channels, cohorts, deals, forecast, funnel, leads as lead_ops, propensity,
+                                reps as rep_ops, restatements, stages)
+from revpulse.plans import dimensions, refresh, sinks
 from revpulse.plans.tables import METRIC_TABLES, conform, create_if_absent, read_metric_table
 from revpulse.session import scratch_path
-from revpulse.sources import quality, versions
+from revpulse.sources import erasure, quality, versions
 from revpulse.sources.crm import Crm, load_crm
 
 WINDOW_START = dt.date(2025, 1, 1)
@@ -224,6 +225,24 @@ def lead_conversion_propensity(spark, root, as_of=WINDOW_END, horizon: int = 90)
     return propensity.lead_conversion_propensity(c.leads, c.activities, c.interactions, c.opportunities, c.opportunity_versions, as_of, horizon)
 
 
+def lead_cohort_conversion(spark, root, first_month=WINDOW_START, last_month=WINDOW_END) -> DataFrame:
+    """Leads created in each month and the share with an opportunity after each further month."""
+    c = _crm(spark, root)
+    return cohorts.lead_cohort_conversion(c.leads, c.opportunities, c.opportunity_versions, first_month, last_month)
+
+
+def funnel_restatements(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Each day's funnel figures as first reported and as known now, and the day they settled."""
+    c = _crm(spark, root)
+    return restatements.funnel_restatements(c.leads, c.activities, c.opportunity_versions, start, end)
+
+
+def match_leads_to_accounts(spark, root) -> DataFrame:
+    """Leads without an account whose company has an account's name, give or take one typing error."""
+    c = _crm(spark, root)
+    return accounts.match_leads_to_accounts(c.leads, c.accounts)
+
+
 # ---- approximate views --------------------------------------------------------------------
 
 def approx_engaged_leads_daily(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
@@ -280,6 +299,11 @@ def deduplicate_crm_mirror(spark, root, out: str | None = None) -> DataFrame:
     return quality.deduplicate_crm_mirror(_crm(spark, root), out)
 
 
+def erase_deleted_leads(spark, root, out: str | None = None) -> DataFrame:
+    """Write copies of the mirror's tables without any trace of leads deleted in the CRM; report rows deleted, cleared and left."""
+    return erasure.erase_deleted_leads(_crm(spark, root), out or scratch_path(spark, "erased"))
+
+
 def late_activity_days(spark, root, cutoff: dt.datetime = LATE_LOAD_CUTOFF) -> DataFrame:
     """Activity days holding rows loaded at or after the cutoff: the days a new load changes."""
     return refresh.late_activity_days(_crm(spark, root).activities, cutoff)
@@ -337,6 +361,12 @@ def conform_metric_table(spark, root, out: str | None = None, start=WINDOW_START
         *[n for n, _ in METRIC_TABLES["daily_lead_metrics"].columns])
 
 
+def reporting_dimensions(spark, root, out: str | None = None, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Write the date and rep dimensions for dashboards over the metric tables; return the reps."""
+    c = _crm(spark, root)
+    return dimensions.write_dimensions(c.reps, c.activities, out or scratch_path(spark, "dimensions"), start, end)
+
+
 def lead_interaction_export(spark, root, out: str | None = None) -> DataFrame:
     """Write the lead interaction counts as a CSV folder and read them back typed."""
     out = out or scratch_path(spark, "export")
