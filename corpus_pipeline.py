@@ -47,10 +47,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, packed as little-endian unsigned 32-bit integers, after a
     check that they decode to the text."""
-    path = default_tokenizer()
-    ids = docs.select("doc_id", "source", "lang", "text", byte_pairs.encode_column(spark, F.col("text"), path).alias("ids"))
-    same = byte_pairs.decode_column(spark, F.col("ids"), path) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "source", "lang", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", same.alias("round_trip"))
+    trip = byte_pairs.round_trip_column(spark, F.col("text"), default_tokenizer())
+    same = F.col("trip.decoded") == F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", "source", "lang", "text", trip.alias("trip")).select(
+        "doc_id", "source", "lang", F.expr("octet_length(trip.ids) div 4").alias("n_tokens"), "trip.ids", same.alias("round_trip"))
 
 
 STAGES = [

@@ -210,3 +210,24 @@ def decode_column(spark: SparkSession, ids: Column, tokenizer_path: str) -> Colu
             yield pa.array([known.decode(ids.as_py() or b"").decode("utf-8", "replace") for ids in packed], pa.string())
 
     return decode(ids)
+
+
+def round_trip_column(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
+    """``ids`` as from ``encode_column`` and ``decoded``, the text that they decode to, as a struct.
+
+    One Python worker does both, so a task holds one vocabulary; the two columns apart need two
+    workers. Results are put into Arrow arrays slice by slice, not held as Python objects."""
+    definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer_path))
+
+    @F.arrow_udf("ids binary, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = vocabulary(definition.value)
+        for texts in batches:
+            ids, decoded = [pa.array([], pa.binary())], [pa.array([], pa.string())]
+            for part in text_slices(texts):
+                packed = known.encode(part)
+                ids.append(pa.array(packed, pa.binary()))
+                decoded.append(pa.array([known.decode(i).decode("utf-8", "replace") for i in packed], pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
+
+    return encode_and_decode(text)

@@ -81,10 +81,10 @@ def token_digests(spark: SparkSession, root: str, tokenizer_path: str | None = N
     """Per document, the number and digest of its BPE token ids and the digest of the text
     that they decode to."""
     path = tokenizer_path or default_tokenizer()
-    encoded = _table(spark, root, "documents").select("doc_id", byte_pairs.encode_column(spark, F.col("text"), path).alias("ids"))
-    return encoded.withColumn("decoded", byte_pairs.decode_column(spark, F.col("ids"), path)).select(
-        "doc_id", F.expr("octet_length(ids) div 4").cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    encoded = _table(spark, root, "documents").select("doc_id", byte_pairs.round_trip_column(spark, F.col("text"), path).alias("trip"))
+    return encoded.select(
+        "doc_id", F.expr("octet_length(trip.ids) div 4").cast("bigint").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"), F.sha2(F.col("trip.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def _span_text(spans: Column) -> Column:

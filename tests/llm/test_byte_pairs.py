@@ -23,10 +23,12 @@ def test_ids_equal_the_library_and_texts_come_back(spark):
     library = Tokenizer.from_file(path)
     rows = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
     out = rows.withColumn("ids", byte_pairs.encode_column(spark, rows.text, path))
-    out = out.withColumn("back", byte_pairs.decode_column(spark, out.ids, path)).collect()
+    out = out.withColumn("back", byte_pairs.decode_column(spark, out.ids, path))
+    out = out.withColumn("trip", byte_pairs.round_trip_column(spark, out.text, path)).collect()
     for r in out:
         assert bytes(r.ids) == packed(library.encode(r.text or "", add_special_tokens=False).ids), r.text
         assert r.back == (r.text or "")
+        assert tuple(r.trip) == (r.ids, r.back)
 
 
 def test_digests_of_whole_table(spark, sample_dir, texts):
@@ -39,4 +41,5 @@ def test_digests_of_whole_table(spark, sample_dir, texts):
 
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "text string")
-    assert rows.select(byte_pairs.encode_column(spark, rows.text, jobs.default_tokenizer())).count() == 0
+    for column in (byte_pairs.encode_column, byte_pairs.round_trip_column):
+        assert rows.select(column(spark, rows.text, jobs.default_tokenizer())).collect() == []
