@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -76,6 +78,26 @@ def test_links_held_in_parts_are_equal(monkeypatch):
     assert token_links.link_shard(ids, ODD, known).column("documents").equals(whole.column("documents"))
 
 
+def test_a_task_reads_few_shards_at_once(spark, monkeypatch):
+    folders, stage = [], token_links.Workspace.stage
+
+    def remember(work, *args):
+        folders.append(work.path)
+        return stage(work, *args)
+
+    monkeypatch.setattr(token_links.Workspace, "stage", remember)
+    rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # a shard for each document
+    try:
+        token_links.token_links(spark.range(20).selectExpr("id AS doc_id", "'some text' AS text").coalesce(1), jobs.default_tokenizer(), jobs.default_piece_model())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    file, = Path(folders[0].removeprefix("file:"), "0").glob("*.parquet")
+    shards = pq.ParquetFile(file).metadata
+    assert shards.num_rows == 20
+    assert max(shards.row_group(i).num_rows for i in range(shards.num_row_groups)) <= token_links.SHARDS_AT_ONCE
+
+
 def test_whole_table(spark, sample_dir, texts):
     ids = sorted(texts)
     want = dict(zip(ids, plain_links([texts[i] for i in ids])))
