@@ -72,8 +72,10 @@ class StagedFrame:
 
 
 def _write_partitions(df: DataFrame, path: str, partition_col: str = DATE_COL) -> None:
-    """Dynamic overwrite of the partitions present in ``df``, one file per partition."""
-    (df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Dynamic overwrite of the partitions present in ``df``, one file per partition. The number of
+    tasks is given, since Spark would join those with little data and write all files in turn."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(tasks, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
