@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from revpulse.llm import byte_pairs, jobs
@@ -31,6 +32,19 @@ def test_ids_equal_the_library_and_texts_come_back(spark):
         assert tuple(r.trip) == (r.ids, r.back)
 
 
+def test_results_of_a_large_batch_come_in_slices():
+    path = jobs.default_tokenizer()
+    with open(path, encoding="utf-8") as file:
+        known = byte_pairs.Vocabulary(file.read())
+    texts = [*ODD, *["some words " * 15_000] * 8, *ODD]
+    slices = list(known.round_trips(pa.array(texts)))
+    assert len(slices) > 2
+    assert all(sum(len(r["decoded"]) for r in part.to_pylist()) <= byte_pairs.SLICE_CHARS for part in slices)
+    rows = [r for part in slices for r in part.to_pylist()]
+    assert [r["decoded"] for r in rows] == [t or "" for t in texts]
+    assert [r["ids"] for r in rows] == known.encode([t or "" for t in texts])
+
+
 def test_digests_of_whole_table(spark, sample_dir, texts):
     library = Tokenizer.from_file(jobs.default_tokenizer())
     for r in jobs.token_digests(spark, sample_dir).collect():
