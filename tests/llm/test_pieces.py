@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from revpulse.llm import jobs, pieces
+from revpulse.llm.byte_pairs import SLICE_CHARS
 
 # Made-up odd texts: control tokens as text, rare white space, the space mark itself, long and composed characters.
 ODD = ["", None, " ", "  a  b ", "<s> </s> <unk><0x41>", "x\u0085y \x1c\x00z", "　 a  b\n\n c\r\n", "a▁▁b", "ab" * 7000, "é" * 70 + "𝒳1½ 😀",
@@ -24,11 +26,25 @@ def test_ids_and_offsets_equal_the_library(spark):
     library = SentencePieceProcessor(model_file=path)
     rows = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
     out = rows.withColumn("found", pieces.encode_column(spark, rows.text, path))
-    for r in out.withColumn("back", pieces.decode_column(spark, out.found.ids, path)).collect():
+    out = out.withColumn("back", pieces.decode_column(spark, out.found.ids, path))
+    for r in out.withColumn("trip", pieces.round_trip_column(spark, out.text, path)).collect():
         text = r.text or ""
         assert list(r.found.ids) == library.encode(text), text
         assert list(r.found.ends) == offsets(library, text), text
         assert r.back == library.decode(library.encode(text))
+        assert tuple(r.trip) == (*r.found, r.back)
+
+
+def test_results_of_a_large_batch_come_in_slices():
+    model = pieces.read_model(jobs.default_piece_model())
+    texts = [*ODD, *["some words " * 15_000] * 8, *ODD]
+    slices = list(pieces.round_trips(pieces.Pieces(model), pieces.library(model), pa.array(texts)))
+    assert len(slices) > 2
+    assert all(sum(len(r["decoded"]) for r in part.to_pylist()) <= SLICE_CHARS for part in slices)
+    rows = [r for part in slices for r in part.to_pylist()]
+    expected = [pieces.library(model).encode(t or "") for t in texts]
+    assert [r["ids"] for r in rows] == expected
+    assert [r["decoded"] for r in rows] == [pieces.library(model).decode(ids) for ids in expected]
 
 
 @pytest.mark.parametrize("rule", ["nfkc", "nmt_nfkc_cf"])
